@@ -58,9 +58,9 @@ def null_profile_by_year(warehouse: DataFrame, columns=NULL_PROFILE_COLUMNS) ->
 
 
 NULL_PROFILE_BY_YEAR_SQL = """
-SELECT year, count(*)::BIGINT AS rows, count_if(month IS NULL)::BIGINT AS month,
-       count_if(city IS NULL)::BIGINT AS city, count_if(country IS NULL)::BIGINT AS country,
-       count_if(university IS NULL)::BIGINT AS university, count_if(penalty IS NULL)::BIGINT AS penalty
+SELECT year, count(*)::BIGINT AS rows, count(*) FILTER (WHERE month IS NULL)::BIGINT AS month,
+       count(*) FILTER (WHERE city IS NULL)::BIGINT AS city, count(*) FILTER (WHERE country IS NULL)::BIGINT AS country,
+       count(*) FILTER (WHERE university IS NULL)::BIGINT AS university, count(*) FILTER (WHERE penalty IS NULL)::BIGINT AS penalty
 FROM warehouse_rows GROUP BY year
 """
 
@@ -85,9 +85,9 @@ def check_medal_flags(warehouse: DataFrame) -> DataFrame:
 
 CHECK_MEDAL_FLAGS_SQL = """
 SELECT year, count(*)::BIGINT AS rows,
-  count_if(coalesce(gold::INT, 0) + coalesce(silver::INT, 0) + coalesce(bronze::INT, 0) + coalesce(honorable::INT, 0) > 1)::BIGINT AS multi_flag,
-  count_if(gold IS NULL OR silver IS NULL OR bronze IS NULL OR honorable IS NULL)::BIGINT AS null_flag,
-  count_if(coalesce(gold, false) OR coalesce(silver, false) OR coalesce(bronze, false))::BIGINT AS medals
+  count(*) FILTER (WHERE coalesce(gold::INT, 0) + coalesce(silver::INT, 0) + coalesce(bronze::INT, 0) + coalesce(honorable::INT, 0) > 1)::BIGINT AS multi_flag,
+  count(*) FILTER (WHERE gold IS NULL OR silver IS NULL OR bronze IS NULL OR honorable IS NULL)::BIGINT AS null_flag,
+  count(*) FILTER (WHERE coalesce(gold, false) OR coalesce(silver, false) OR coalesce(bronze, false))::BIGINT AS medals
 FROM warehouse_rows GROUP BY year
 """
 
@@ -135,8 +135,8 @@ def lake_year_summary(lake: DataFrame) -> DataFrame:
 
 
 LAKE_YEAR_SUMMARY_SQL = """
-SELECT source_year, count(*)::BIGINT AS rows, count_if(year IS NOT NULL AND year <> source_year)::BIGINT AS stray_rows,
-       count_if(year IS NULL)::BIGINT AS null_year_rows, count(DISTINCT team)::BIGINT AS distinct_teams
+SELECT source_year, count(*)::BIGINT AS rows, count(*) FILTER (WHERE year IS NOT NULL AND year <> source_year)::BIGINT AS stray_rows,
+       count(*) FILTER (WHERE year IS NULL)::BIGINT AS null_year_rows, count(DISTINCT team)::BIGINT AS distinct_teams
 FROM lake_rows GROUP BY source_year
 """
 

@@ -172,9 +172,9 @@ def language_counts_pivot(warehouse: DataFrame, labels=LANGUAGE_LABELS) -> DataF
 
 LANGUAGE_COUNTS_PIVOT_SQL = """
 SELECT year,
-  count_if(language = 'java')::BIGINT AS java, count_if(language = 'cpp')::BIGINT AS cpp,
-  count_if(language = 'c')::BIGINT AS c, count_if(language = 'kotlin')::BIGINT AS kotlin,
-  count_if(language = 'python')::BIGINT AS python
+  count(*) FILTER (WHERE language = 'java')::BIGINT AS java, count(*) FILTER (WHERE language = 'cpp')::BIGINT AS cpp,
+  count(*) FILTER (WHERE language = 'c')::BIGINT AS c, count(*) FILTER (WHERE language = 'kotlin')::BIGINT AS kotlin,
+  count(*) FILTER (WHERE language = 'python')::BIGINT AS python
 FROM warehouse_rows GROUP BY year
 """
 
@@ -193,8 +193,8 @@ def medal_table_by_country(warehouse: DataFrame, lo: int | None = None, hi: int
 
 
 MEDAL_TABLE_BY_COUNTRY_SQL = """
-SELECT country, count_if(gold)::BIGINT AS gold, count_if(silver)::BIGINT AS silver,
-       count_if(bronze)::BIGINT AS bronze, count_if(honorable)::BIGINT AS honorable, count(*)::BIGINT AS teams
+SELECT country, count(*) FILTER (WHERE gold)::BIGINT AS gold, count(*) FILTER (WHERE silver)::BIGINT AS silver,
+       count(*) FILTER (WHERE bronze)::BIGINT AS bronze, count(*) FILTER (WHERE honorable)::BIGINT AS honorable, count(*)::BIGINT AS teams
 FROM warehouse_rows GROUP BY country
 """
 
@@ -214,11 +214,11 @@ def medal_table_by_university(warehouse: DataFrame) -> DataFrame:
 
 
 MEDAL_TABLE_BY_UNIVERSITY_SQL = """
-SELECT university, count_if(gold)::BIGINT AS gold, count_if(silver)::BIGINT AS silver,
-       count_if(bronze)::BIGINT AS bronze,
-       (count_if(gold) + count_if(silver) + count_if(bronze))::BIGINT AS medals
+SELECT university, count(*) FILTER (WHERE gold)::BIGINT AS gold, count(*) FILTER (WHERE silver)::BIGINT AS silver,
+       count(*) FILTER (WHERE bronze)::BIGINT AS bronze,
+       (count(*) FILTER (WHERE gold) + count(*) FILTER (WHERE silver) + count(*) FILTER (WHERE bronze))::BIGINT AS medals
 FROM warehouse_rows WHERE university IS NOT NULL
-GROUP BY university HAVING count_if(gold) + count_if(silver) + count_if(bronze) > 0
+GROUP BY university HAVING count(*) FILTER (WHERE gold) + count(*) FILTER (WHERE silver) + count(*) FILTER (WHERE bronze) > 0
 """
 
 
@@ -264,7 +264,7 @@ def penalty_stats_by_year(warehouse: DataFrame) -> DataFrame:
 
 
 PENALTY_STATS_BY_YEAR_SQL = """
-SELECT year, count(penalty)::BIGINT AS known, count_if(penalty IS NULL)::BIGINT AS missing,
+SELECT year, count(penalty)::BIGINT AS known, count(*) FILTER (WHERE penalty IS NULL)::BIGINT AS missing,
        min(penalty) AS min_penalty, max(penalty) AS max_penalty, avg(penalty) AS mean_penalty,
        quantile_cont(penalty, 0.5) AS median_penalty
 FROM warehouse_rows GROUP BY year
@@ -272,23 +272,28 @@ FROM warehouse_rows GROUP BY year
 
 
 def score_penalty_correlation_by_year(warehouse: DataFrame) -> DataFrame:
-    """Sample Pearson correlation of score and penalty per year (null if undefined)."""
+    """Sample Pearson correlation of score and penalty per year.
+
+    Null when fewer than two rows have both values or either has zero
+    variance; the guarded division never raises under ANSI mode.
+    """
     both = F.col("score").isNotNull() & F.col("penalty").isNotNull()
     s = F.when(both, F.col("score").cast("double"))
     p = F.when(both, F.col("penalty").cast("double"))
     out = warehouse.groupBy("year").agg(
         F.count_if(both).alias("n"),
-        F.corr(s, p).alias("r"),
+        F.covar_samp(s, p).alias("cov"),
         F.var_samp(s).alias("vs"),
         F.var_samp(p).alias("vp"),
     )
     defined = (F.col("n") >= 2) & (F.col("vs") > 0) & (F.col("vp") > 0)
-    return out.select("year", "n", F.when(defined, F.col("r")).alias("correlation"))
+    r = F.try_divide(F.col("cov"), F.sqrt(F.col("vs")) * F.sqrt(F.col("vp")))
+    return out.select("year", "n", F.when(defined, r).alias("correlation"))
 
 
 SCORE_PENALTY_CORRELATION_BY_YEAR_SQL = """
-SELECT year, count_if(score IS NOT NULL AND penalty IS NOT NULL)::BIGINT AS n,
-       CASE WHEN count_if(score IS NOT NULL AND penalty IS NOT NULL) >= 2
+SELECT year, count(*) FILTER (WHERE score IS NOT NULL AND penalty IS NOT NULL)::BIGINT AS n,
+       CASE WHEN count(*) FILTER (WHERE score IS NOT NULL AND penalty IS NOT NULL) >= 2
              AND var_samp(score::DOUBLE) FILTER (WHERE penalty IS NOT NULL) > 0
              AND var_samp(penalty::DOUBLE) FILTER (WHERE score IS NOT NULL) > 0
             THEN corr(score::DOUBLE, penalty::DOUBLE) END AS correlation

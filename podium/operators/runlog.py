@@ -54,7 +54,7 @@ WITH occ AS (SELECT run_id, mode, started_at, unnest(years) AS year FROM flow_ru
              WHERE flow = 'lake_to_warehouse' AND state = 'COMPLETED'),
 lr AS (SELECT year, max((started_at, run_id)) AS last_replace FROM occ WHERE mode = 'replace' GROUP BY year),
 agg AS (SELECT o.year,
-          count_if(o.mode = 'append' AND (lr.last_replace IS NULL OR (o.started_at, o.run_id) > lr.last_replace)) AS appends,
+          count(*) FILTER (WHERE o.mode = 'append' AND (lr.last_replace IS NULL OR (o.started_at, o.run_id) > lr.last_replace)) AS appends,
           max(lr.last_replace) IS NOT NULL AS replaced,
           arg_max(o.run_id, (o.started_at, o.run_id)) AS last_run_id
         FROM occ o LEFT JOIN lr ON lr.year = o.year GROUP BY o.year)
@@ -128,7 +128,7 @@ RUN_DURATION_BY_FLOW_SQL = """
 SELECT flow, state, count(*)::BIGINT AS runs, count(ended_at)::BIGINT AS timed,
        quantile_cont((epoch_us(ended_at) - epoch_us(started_at)) / 1e6, 0.5) AS median_seconds,
        max((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS max_seconds,
-       count_if(attempts > 1)::BIGINT AS retried
+       count(*) FILTER (WHERE attempts > 1)::BIGINT AS retried
 FROM flow_runs GROUP BY flow, state
 """
 
@@ -150,8 +150,8 @@ def failed_runs_by_flow_and_month(runs: DataFrame) -> DataFrame:
 
 FAILED_RUNS_BY_FLOW_AND_MONTH_SQL = """
 SELECT flow, strftime(timezone('UTC', started_at), '%Y-%m') AS month, count(*)::BIGINT AS runs,
-       count_if(state <> 'COMPLETED')::BIGINT AS failed, count_if(attempts > 1)::BIGINT AS retried,
-       count_if(state <> 'COMPLETED') / count(*) AS failure_rate
+       count(*) FILTER (WHERE state <> 'COMPLETED')::BIGINT AS failed, count(*) FILTER (WHERE attempts > 1)::BIGINT AS retried,
+       count(*) FILTER (WHERE state <> 'COMPLETED') / count(*) AS failure_rate
 FROM flow_runs GROUP BY ALL
 """
 
@@ -204,7 +204,7 @@ WITH i AS (SELECT year AS source_year, max(started_at) AS last_ingest
            FROM (SELECT started_at, unnest(years) AS year FROM flow_runs
                  WHERE flow = 'source_to_lake' AND state = 'COMPLETED') GROUP BY year)
 SELECT f.source_year, max(f.published_at) AS last_published, max(i.last_ingest) AS last_ingest,
-       count_if(i.last_ingest IS NULL OR f.published_at > i.last_ingest)::BIGINT AS late_files
+       count(*) FILTER (WHERE i.last_ingest IS NULL OR f.published_at > i.last_ingest)::BIGINT AS late_files
 FROM source_files f LEFT JOIN i USING (source_year)
 GROUP BY f.source_year
 HAVING max(i.last_ingest) IS NULL OR max(f.published_at) > max(i.last_ingest)
