@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Such an integer, optionally followed by '.' and zeros only ('1100.0').
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+# Capture of the integer part of such a text (the whole text must match).
+WHOLE_NUMBER_GROUP = r"^([+-]?[0-9]+)(?:\.0*)?$"
 # A decimal number with optional fraction and exponent ('1', '0.5', '.5', '1e-3').
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -25,8 +27,12 @@ def is_integer_text(c: Column) -> Column:
 
 
 def integer_value(c: Column) -> Column:
-    """Integer value of a whole-number text such as ``12``, ``-3`` or ``1100.0``."""
-    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
+    """Integer value of a whole-number text such as ``12``, ``-3`` or ``1100.0``.
+
+    A text that does not match extracts as the empty string, which does not
+    cast, so one regular-expression evaluation decides both.
+    """
+    return F.regexp_extract(c, WHOLE_NUMBER_GROUP, 1).try_cast("bigint")
 
 
 def integer_ok(c: Column) -> Column:

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 # Accepted date layouts, tried in this order: ISO, US month-first, English long form.
 DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy", "MMMM d, yyyy"]
 
+# Shapes of the known layouts. A text is handed to a layout's parser only when
+# it has that shape, which skips the cost of failed parses.
+_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "MMMM d, yyyy": r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$",
+}
+
 
 def parse_edition_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The first reading of the text that fits one of ``formats``, else null.
@@ -17,7 +25,13 @@ def parse_edition_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Colu
     A fixed order avoids guessing the layout from the data: ``03/04/2001`` is
     always read month first, whatever other rows hold.
     """
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    readings = []
+    for f in formats:
+        reading = F.try_to_date(c, f)
+        if f in _SHAPES:
+            reading = F.when(c.rlike(_SHAPES[f]), reading)
+        readings.append(reading)
+    return F.coalesce(*readings)
 
 
 def date_month(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:

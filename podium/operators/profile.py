@@ -3,9 +3,10 @@
 Types follow the rules of a default CSV reader: a column of integers is
 ``bigint`` unless a value is missing (then ``double``), decimal numbers are
 ``double``, ``true``/``false`` in any case is ``boolean``, anything else
-``string``. The per-column tallies are computed in one wide aggregation (with
-map-side partial aggregation) and only the small result is unpivoted, so the
-records are never multiplied by the number of columns.
+``string``. Each value is classified once into three "is not" bits; one wide
+aggregation (with map-side partial aggregation) keeps, per field, the count
+of missing values and the OR of the bits, so only one partial row per file
+and task is shuffled and the records are never multiplied by the fields.
 """
 
 from __future__ import annotations
@@ -17,35 +18,49 @@ from podium.functions.convert import is_boolean_text, is_decimal_text, is_intege
 from podium.functions.tokens import is_missing
 from podium.operators.records import header_names
 from podium.schemas import SOURCE_FIELDS, SOURCE_HEADER_NAMES
+from podium.sources.tables import spread
+
+
+# Bits of a value's class: 1 = not an integer, 2 = not a decimal, 4 = not a boolean.
+_NOT_INT, _NOT_DEC, _NOT_BOOL = 1, 2, 4
+
+
+def _class_bits(c: Column) -> Column:
+    """Class bits of a present value; 0 for a missing one (it constrains nothing)."""
+    return (
+        F.when(is_missing(c), F.lit(0))
+        .when(is_integer_text(c), F.lit(_NOT_BOOL))
+        .when(is_decimal_text(c), F.lit(_NOT_INT | _NOT_BOOL))
+        .when(is_boolean_text(c), F.lit(_NOT_INT | _NOT_DEC))
+        .otherwise(F.lit(_NOT_INT | _NOT_DEC | _NOT_BOOL))
+    )
 
 
 def _tallies(fields: list[str]) -> list[Column]:
+    """Row count, and per field its missing count and the OR of its class bits."""
     aggs = [F.count("*").alias("n")]
     for f in fields:
-        c = F.col(f)
-        present = ~is_missing(c)
         aggs += [
-            F.count_if(~present).alias(f"{f}__missing"),
-            F.count_if(present & ~is_integer_text(c)).alias(f"{f}__not_int"),
-            F.count_if(present & ~is_decimal_text(c)).alias(f"{f}__not_dec"),
-            F.count_if(present & ~is_boolean_text(c)).alias(f"{f}__not_bool"),
+            F.count_if(is_missing(F.col(f))).alias(f"{f}__missing"),
+            F.bit_or(_class_bits(F.col(f))).alias(f"{f}__bits"),
         ]
     return aggs
 
 
 def _inferred_type(f: str) -> Column:
-    n, miss = F.col("n"), F.col(f"{f}__missing")
+    n, miss, bits = F.col("n"), F.col(f"{f}__missing"), F.coalesce(F.col(f"{f}__bits"), F.lit(0))
     return (
         F.when(miss == n, F.lit("double"))
-        .when((miss == 0) & (F.col(f"{f}__not_int") == 0), F.lit("bigint"))
-        .when(F.col(f"{f}__not_dec") == 0, F.lit("double"))
-        .when((miss == 0) & (F.col(f"{f}__not_bool") == 0), F.lit("boolean"))
+        .when((miss == 0) & (bits.bitwiseAND(_NOT_INT) == 0), F.lit("bigint"))
+        .when(bits.bitwiseAND(_NOT_DEC) == 0, F.lit("double"))
+        .when((miss == 0) & (bits.bitwiseAND(_NOT_BOOL) == 0), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
 
 
 def _unpivot(wide: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, n, tallies...) -> (keys, column_name, data_type, missing, n)."""
+    """(keys, n, per-field tallies) -> (keys, n, column_name, data_type, missing); the
+    wide rows are few (one per file or one in all), so this is cheap."""
     entries = [
         F.struct(F.lit(f).alias("column_name"), _inferred_type(f).alias("data_type"),
                  F.col(f"{f}__missing").alias("missing"))
@@ -59,12 +74,12 @@ def infer_column_types(source_files: DataFrame, source_rows: DataFrame) -> DataF
 
     Files without records still get their rows (every value absent: ``double``).
     """
-    per_file = source_rows.groupBy("file_id").agg(*_tallies(SOURCE_FIELDS))
+    per_file = spread(source_rows, "file_id", "record_no").groupBy("file_id").agg(*_tallies(SOURCE_FIELDS))
     files = source_files.select("file_id", header_names(F.col("header")).alias("names"))
-    wide = files.join(per_file, "file_id", "left").fillna(0)
+    wide = files.join(per_file, "file_id", "left").fillna(0, ["n"] + [f"{f}__missing" for f in SOURCE_FIELDS])
     long = _unpivot(wide, ["file_id", "names"])
-    name_of = F.create_map(*[x for h, f in zip(SOURCE_HEADER_NAMES, SOURCE_FIELDS) for x in (F.lit(f), F.lit(h))])
-    return long.where(F.array_contains(F.col("names"), name_of[F.col("column_name")])).select(
+    header_of = F.create_map(*[x for h, f in zip(SOURCE_HEADER_NAMES, SOURCE_FIELDS) for x in (F.lit(f), F.lit(h))])
+    return long.where(F.array_contains(F.col("names"), header_of[F.col("column_name")])).select(
         "file_id", "column_name", "data_type", "missing"
     )
 
@@ -75,7 +90,7 @@ def profile_source_columns(source_files: DataFrame, source_rows: DataFrame) -> D
     ``before`` names a field as the first file (lowest id) that has it writes
     it; ``after`` uses the lower-cased name. Both carry the same figures.
     """
-    overall = source_rows.agg(*_tallies(SOURCE_FIELDS))
+    overall = spread(source_rows, "file_id", "record_no").agg(*_tallies(SOURCE_FIELDS))
     long = _unpivot(overall, []).select(
         "column_name", "data_type", (F.col("n") - F.col("missing")).alias("non_null"), F.col("n").alias("row_count")
     )

@@ -124,3 +124,19 @@ def range_bucket(c: Column, start: int, end: int, step: int) -> Column:
     table's catch-all partition.
     """
     return F.when((c >= start) & (c < end), F.lit(start) + F.floor((c - start) / step).cast("bigint") * step)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A large dataset already has many splits and is returned as is; a scan
+    with fewer splits than the cluster has cores (one Parquet row group, a
+    single small file) is redistributed round-robin, so typing or hashing its
+    rows does not run on one core. The check plans the scan without running it.
+    Hashing on ``keys`` (a unique or near-unique key) avoids the local sort
+    that a round-robin split needs to stay deterministic under retries.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
