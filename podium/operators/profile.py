@@ -41,12 +41,37 @@ def _tallies(fields: list[str]) -> list[Column]:
     aggs = [F.count("*").alias("n")]
     for f in fields:
         aggs += [
-            F.count_if(is_missing(F.col(f))).alias(f"{f}__missing"),
-            F.bit_or(_class_bits(F.col(f))).alias(f"{f}__bits"),
+            F.count_if(is_missing(F.col(f"`{f}`"))).alias(f"{f}__missing"),
+            F.bit_or(_class_bits(F.col(f"`{f}`"))).alias(f"{f}__bits"),
         ]
     return aggs
 
 
+def column_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """Inferred type of each text column over all rows (one aggregation)."""
+    if not columns:
+        return {}
+    wide = df.agg(*_tallies(columns)).select("n", *[_inferred_type(c).alias(c) for c in columns]).first()
+    return {c: wide[c] for c in columns}
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Row count, type and non-null count of every column of a frame.
+
+    A table in place of a printed frame summary: (column_name, data_type,
+    non_null, row_count), computed in one aggregation.
+    """
+    counts = [F.count("*").alias("row_count")] + [
+        F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(df.schema.fields)
+    ]
+    entries = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.col(f"c{i}").alias("non_null"), F.col("row_count").alias("row_count"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return df.agg(*counts).select(F.inline(F.array(*entries)))
+
+
 def _inferred_type(f: str) -> Column:
     n, miss, bits = F.col("n"), F.col(f"{f}__missing"), F.coalesce(F.col(f"{f}__bits"), F.lit(0))
     return (

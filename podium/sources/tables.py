@@ -117,6 +117,19 @@ def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return paths
 
 
+def partition_by_range(df: DataFrame, column: str, start: int, end: int, step: int,
+                       bucket_col: str | None = None) -> tuple[DataFrame, str]:
+    """Add the range-bucket column a table is laid out by; returns (frame, its name).
+
+    With step 1 the column itself is the partition key and nothing is added.
+    Rows outside ``[start, end)`` share the null bucket: none is lost.
+    """
+    if step == 1 and bucket_col is None:
+        return df, column
+    name = bucket_col or f"{column}_bucket"
+    return df.withColumn(name, range_bucket(F.col(column), start, end, step)), name
+
+
 def range_bucket(c: Column, start: int, end: int, step: int) -> Column:
     """Start of the ``[start, end)`` range bucket of width ``step`` holding ``c``.
 
