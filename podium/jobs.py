@@ -244,6 +244,10 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_bad_records(_files(spark, data_dir), _rows(spark, data_dir))
 
 
+def quarantine_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_summary_by_year(_files(spark, data_dir), _rows(spark, data_dir))
+
+
 def check_score_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_score_percentage(_files(spark, data_dir), _rows(spark, data_dir))
 

@@ -271,3 +271,19 @@ def check_rank_order(source_files: DataFrame, source_rows: DataFrame) -> DataFra
         .where(F.col("r.rank") != F.col("k.computed"))
         .select(F.col("r.file_id").alias("file_id"), "r.record_no", "r.rank", "k.computed")
     )
+
+
+def quarantine_summary_by_year(source_files: DataFrame, source_rows: DataFrame) -> DataFrame:
+    """Rejected records per file year and reason, with the year's record count and share.
+
+    An operations view of ``quarantine_bad_records``: which yearly loads lose
+    rows, and why.
+    """
+    t = typed_records(source_files, source_rows)
+    per_year = t.groupBy("source_year").agg(F.count("*").alias("records"))
+    rejected = t.where(F.col("reason").isNotNull()).groupBy("source_year", "reason").agg(
+        F.count("*").alias("rejected")
+    )
+    return rejected.join(per_year, "source_year").select(
+        "source_year", "reason", "rejected", "records", (F.col("rejected") / F.col("records")).alias("share")
+    )
