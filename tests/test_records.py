@@ -120,3 +120,16 @@ def test_repeated_source_records_and_penalty_texts(spark):
     out = {r.penalty_text: (r.penalty, r.valid, r.rows) for r in conform_penalty(pens).collect()}
     assert out == {"12": (12, True, 1), "12.0": (12, True, 1), "12.5": (None, False, 1), "NaN": (None, True, 1),
                    None: (None, True, 1), "junk": (None, False, 1), "-3": (-3, True, 1)}
+
+
+def test_quarantine_summary_counts_match_records(spark, sf_small):
+    from podium import jobs
+
+    summary = jobs.quarantine_summary_by_year(spark, sf_small)
+    detail = jobs.quarantine_bad_records(spark, sf_small).join(
+        spark.read.parquet(f"{sf_small}/source_files.parquet").select("file_id", "source_year"), "file_id"
+    )
+    expected = {(r.source_year, r.reason): r["count"] for r in detail.groupBy("source_year", "reason").count().collect()}
+    got = {(r.source_year, r.reason): r.rejected for r in summary.collect()}
+    assert got == expected
+    assert all(0 < r.share <= 1 for r in summary.collect())
