@@ -40,15 +40,14 @@ def ingest_source_to_lake(source_files: DataFrame, source_rows: DataFrame, lake_
                           quarantine_path: str, years: Iterable[int] | None = None) -> DataFrame:
     """Write the lake and the quarantine for ``years`` (default: every file year).
 
-    Both writes replace only the file years being loaded. Returns the lake as
-    read back from storage.
+    Both writes replace only the file years being loaded. The two writes each
+    type the records again rather than caching them: on a large input a cache
+    would spill the whole input to executor disks and be lost with them.
+    Returns the lake as read back from storage.
     """
-    typed = lake_records(source_files, source_rows, years).persist()
-    try:
-        write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
-        write_lake(rejected_by_ingest(typed), quarantine_path)
-    finally:
-        typed.unpersist()
+    typed = lake_records(source_files, source_rows, years)
+    write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
+    write_lake(rejected_by_ingest(typed), quarantine_path)
     spark = source_files.sparkSession
     return read_typed(spark, lake_path, LAKE)
 
@@ -81,10 +80,7 @@ def bound_csv_records(raw: DataFrame) -> DataFrame:
 def ingest_csv_to_lake(spark: SparkSession, path_template: str, years: Iterable[int], lake_path: str,
                        quarantine_path: str, multi_line: bool = True) -> DataFrame:
     """Yearly CSV files to the lake: read by header name, type, label, write by file year."""
-    typed = type_bound(bound_csv_records(read_yearly_csv(spark, path_template, years, multi_line))).persist()
-    try:
-        write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
-        write_lake(rejected_by_ingest(typed), quarantine_path)
-    finally:
-        typed.unpersist()
+    typed = type_bound(bound_csv_records(read_yearly_csv(spark, path_template, years, multi_line)))
+    write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
+    write_lake(rejected_by_ingest(typed), quarantine_path)
     return read_typed(spark, lake_path, LAKE)

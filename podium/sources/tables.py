@@ -34,6 +34,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
+def load_table(spark: SparkSession, path: str, fmt: str = "parquet", columns: Sequence[str] | None = None,
+               **options: str) -> DataFrame:
+    """Scan a table through any Spark data source (Parquet, ORC, a catalog connector)."""
+    df = spark.read.format(fmt).options(**options).load(path)
+    return df.select(*columns) if columns else df
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a (possibly partitioned) dataset with a fixed schema, in declared order.
 
