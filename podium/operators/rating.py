@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.prefix import strict_prefix_sums
+
 
 def _entries(lake: DataFrame) -> DataFrame:
     return lake.where(
@@ -29,22 +31,21 @@ def _entries(lake: DataFrame) -> DataFrame:
 
 
 def _records(entries: DataFrame) -> DataFrame:
-    """Per university: wins and losses against entries of other universities."""
+    """Per university: wins and losses against entries of other universities.
+
+    An entry's wins are the entries of its year ranked below it, less those of
+    its own university; losses likewise above. Both come from prefix sums over
+    (year, rank) and (year, university, rank) tallies.
+    """
     year_tally = entries.groupBy("year", "rank").agg(F.count("*").alias("n"))
     uni_tally = entries.groupBy("year", "university", "rank").agg(F.count("*").alias("n"))
-    wy = Window.partitionBy("year").orderBy("rank")
-    year_cum = year_tally.select(
-        "year", "rank",
-        (F.sum("n").over(wy.rowsBetween(Window.unboundedPreceding, -1))).alias("above_y"),
-        (F.sum("n").over(wy.rowsBetween(1, Window.unboundedFollowing))).alias("below_y"),
+    year_cum = strict_prefix_sums(year_tally, ["year"], "rank", "n").select(
+        "year", "rank", F.col("before").alias("above_y"), F.col("after").alias("below_y")
     )
-    wu = Window.partitionBy("year", "university").orderBy("rank")
-    uni_cum = uni_tally.select(
-        "year", "university", "rank", "n",
-        (F.sum("n").over(wu.rowsBetween(Window.unboundedPreceding, -1))).alias("above_u"),
-        (F.sum("n").over(wu.rowsBetween(1, Window.unboundedFollowing))).alias("below_u"),
+    uni_cum = strict_prefix_sums(uni_tally, ["year", "university"], "rank", "n").select(
+        "year", "university", "rank", "n", F.col("before").alias("above_u"), F.col("after").alias("below_u")
     )
-    joined = uni_cum.join(year_cum, ["year", "rank"]).fillna(0, ["above_y", "below_y", "above_u", "below_u"])
+    joined = uni_cum.join(year_cum, ["year", "rank"])
     return joined.groupBy("university").agg(
         F.sum(F.col("n") * (F.col("below_y") - F.col("below_u"))).cast("bigint").alias("wins"),
         F.sum(F.col("n") * (F.col("above_y") - F.col("above_u"))).cast("bigint").alias("losses"),

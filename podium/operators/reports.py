@@ -250,7 +250,9 @@ def penalty_stats_by_year(warehouse: DataFrame) -> DataFrame:
     """Exact count, min, max, mean and median of known penalties per year.
 
     ``percentile`` keeps a map of distinct values to counts per group, so its
-    memory grows with distinct penalties, not with rows.
+    memory grows with the distinct penalties (a bounded range of whole
+    minutes), not with the rows; durations, which are all distinct, use
+    ``quantiles.exact_quantile`` instead.
     """
     p = F.col("penalty")
     return warehouse.groupBy("year").agg(

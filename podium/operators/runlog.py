@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.quantiles import exact_quantile
+
 SOURCE_TO_LAKE = "source_to_lake"
 LAKE_TO_WAREHOUSE = "lake_to_warehouse"
 COMPLETED = "COMPLETED"
@@ -113,15 +115,22 @@ GROUP BY y.year
 
 
 def run_duration_by_flow(runs: DataFrame) -> DataFrame:
-    """Runs, timed runs, exact median and maximum duration, retries per flow and state."""
-    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6)
-    return runs.groupBy("flow", "state").agg(
+    """Runs, timed runs, exact median and maximum duration, retries per flow and state.
+
+    Durations are almost all distinct, so the median uses ``exact_quantile``,
+    which never gathers a group's durations in one task.
+    """
+    timed = runs.withColumn("seconds", (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6))
+    totals = timed.groupBy("flow", "state").agg(
         F.count("*").alias("runs"),
         F.count("ended_at").alias("timed"),
-        F.percentile(seconds, 0.5).alias("median_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        F.max("seconds").alias("max_seconds"),
         F.count_if(F.col("attempts") > 1).alias("retried"),
     )
+    medians = exact_quantile(timed, ["flow", "state"], "seconds", 0.5, "median_seconds")
+    return totals.join(medians, ["flow", "state"], "left").select(
+        "flow", "state", "runs", "timed", "median_seconds", "max_seconds", "retried"
+    )
 
 
 RUN_DURATION_BY_FLOW_SQL = """

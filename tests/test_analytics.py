@@ -181,3 +181,32 @@ def test_host_country_entries_laws(spark):
     rows = [{"year": 2001, "host": host, "country": c} for c in variants]
     out = reports.host_country_entries_by_year(wh_rows(spark, rows)).collect()
     assert [(r.year, r.teams, r.home_teams) for r in out] == [(2001, 6, 4)]
+
+
+def test_blocked_prefix_sums_match_direct(spark):
+    from podium.operators.prefix import strict_prefix_sums
+
+    data = [(g, r, (r * 7 + g) % 5 + 1) for g in (1, 2) for r in range(-3, 40) if (r + g) % 4 != 0]
+    df = spark.createDataFrame(data, "g bigint, r bigint, w bigint")
+    got = {(x.g, x.r): (x.before, x.after) for x in strict_prefix_sums(df, ["g"], "r", "w", block_size=4).collect()}
+    for g, r, w in data:
+        before = sum(w2 for g2, r2, w2 in data if g2 == g and r2 < r)
+        after = sum(w2 for g2, r2, w2 in data if g2 == g and r2 > r)
+        assert got[(g, r)] == (before, after)
+
+
+def test_exact_quantile_matches_percentile(spark):
+    import random
+
+    from podium.operators.quantiles import exact_quantile
+
+    rnd = random.Random(7)
+    data = [(g, float(rnd.randint(0, 50))) for g in ("a", "b") for _ in range(3000)]
+    data += [("c", 5.0), ("d", 1.0), ("d", 4.0), (None, 2.0), (None, 9.0), ("e", None)]
+    df = spark.createDataFrame(data, "g string, x double")
+    for q in (0.5, 0.25, 0.9):
+        got = {r.g: r.m for r in exact_quantile(df, ["g"], "x", q, "m").collect()}
+        expected = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("x", q).alias("m")).where("m is not null").collect()}
+        assert got.keys() == expected.keys()
+        for k in expected:
+            assert got[k] == pytest.approx(expected[k], abs=1e-9), (q, k)
