@@ -74,7 +74,7 @@ def exact_quantile(df: DataFrame, group: Sequence[str], value: str, q: float, na
         .where(F.col("_vlo").isNotNull() & F.col("_vhi").isNotNull())
     )
     frac = F.lit(q) * (F.col("_n") - 1) - F.col("_lo")
-    fast = picked.select(*group, (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(name))
+    fast = picked.select(*group, ((F.lit(1.0) - frac) * F.col("_vlo") + frac * F.col("_vhi")).alias(name))
     # Safety net: groups whose band missed, computed with the exact aggregate.
     missed = stats.alias("s").join(fast.alias("f"), _on(group, "s", "f"), "left_anti").select(
         *[F.col(f"s.{k}").alias(k) for k in group]
