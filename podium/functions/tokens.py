@@ -1,8 +1,8 @@
 """Missing-value tokens of a default CSV reader.
 
 A field equal to one of these texts (exactly: case-sensitive, untrimmed) is read
-as missing. The list is the default NA set of the pandas CSV reader, which the
-original loader relied on.
+as missing. The list is the default NA set of the pandas CSV reader, so files
+read the same as with a default pandas read.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ its month, seven columns are dropped and the rest conform to the declared
 schema. Two modes:
 
 * ``append`` adds the rows and checks nothing against what is there, so
-  loading a year twice doubles it (as the original loader did);
+  loading a year twice doubles it;
 * ``replace`` rewrites the partitions of the loaded years only and is
   idempotent. Rows whose own year is missing or differs from their file year
   are quarantined, since they would land in another year's partition.

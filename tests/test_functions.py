@@ -59,7 +59,7 @@ def test_dates_fixed_order(spark):
     assert [r.m for r in rows] == [4, 4, 3, 4, None, None, None, None]
 
 
-def _label_reference(year, team):
+def _label_by_hand(year, team):
     parts = [p for p in ["42", None if year is None else str(year), team] if p is not None]
     h = int(hashlib.md5("|".join(parts).encode("utf-8")).hexdigest()[:8], 16)
     return LANGUAGE_LABELS[h % 5]
@@ -69,7 +69,7 @@ def test_language_label_matches_digest_rule(spark):
     keys = [(1999, "Ants"), (2012, "Équipe ünïcode"), (None, "Bees"), (2001, None), (None, None), (2020, "")]
     df = spark.createDataFrame(keys, "year bigint, team string")
     got = [r.l for r in df.select(language_label(F.col("year"), F.col("team")).alias("l")).collect()]
-    assert got == [_label_reference(y, t) for y, t in keys]
+    assert got == [_label_by_hand(y, t) for y, t in keys]
 
 
 def test_language_label_matches_duckdb_rule(spark):
