@@ -14,6 +14,8 @@ take the highest version.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,31 +24,28 @@ from pyspark.sql.streaming import StreamingQuery
 from podium.operators.records import accepted_by_ingest
 from podium.streaming.ingest import read_arrivals, typed_arrivals
 
-VERSIONED = T.StructType(
-    [T.StructField("year", T.LongType()), T.StructField("teams", T.LongType()), T.StructField("version", T.LongType())]
-)
+COUNTS = T.StructType([T.StructField("year", T.LongType()), T.StructField("teams", T.LongType())])
+VERSIONED = T.StructType(COUNTS.fields + [T.StructField("version", T.LongType())])
+_VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
 
 
-def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(VERSIONED).parquet(table_path)
-    except Exception as exc:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def _version_path(table_path: str, version: int) -> str:
+    return f"{table_path}/version={version}"
 
 
 def upsert_counts(updates: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write version ``batch_id``: the previous version with ``updates`` upserted by year."""
+    """Write version ``batch_id``: version ``batch_id - 1`` with ``updates`` upserted by year.
+
+    Micro-batch ids of committed batches are consecutive and every batch
+    writes its version, so the base is always the previous id; it is read by
+    its own folder, never by listing the whole table.
+    """
     spark = updates.sparkSession
-    versions = _versions(spark, table_path)
     fresh = updates.select("year", F.col("count").alias("teams"))
-    if versions is not None:
-        previous = versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        if previous is not None:
-            base = versions.where(F.col("version") == previous).select("year", "teams")
-            kept = base.join(fresh, base.year.eqNullSafe(fresh.year), "left_anti")
-            fresh = kept.unionByName(fresh)
+    if batch_id > 0:
+        base = spark.read.schema(COUNTS).parquet(_version_path(table_path, batch_id - 1))
+        kept = base.join(fresh, base.year.eqNullSafe(fresh.year), "left_anti")
+        fresh = kept.unionByName(fresh)
     (fresh.withColumn("version", F.lit(batch_id).cast("bigint"))
           .coalesce(1)
           .write.mode("overwrite")
@@ -70,7 +69,11 @@ def start_teams_per_year(spark: SparkSession, arrivals_path: str, table_path: st
 
 
 def read_teams(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current teams-per-year table (its latest version)."""
-    versions = spark.read.schema(VERSIONED).parquet(table_path)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).select("year", "teams")
+    """The current teams-per-year table: its latest version.
+
+    The latest version is found from the table's file listing, without
+    reading any data.
+    """
+    files = spark.read.schema(VERSIONED).parquet(table_path).inputFiles()
+    latest = max(int(m.group(1)) for m in map(_VERSION_IN_PATH.search, files) if m)
+    return spark.read.schema(COUNTS).parquet(_version_path(table_path, latest))
