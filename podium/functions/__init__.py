@@ -8,14 +8,12 @@ texts only.
 
 from podium.functions.convert import (
     boolean_value,
-    decimal_ok,
     double_value,
     integer_ok,
     integer_value,
     is_boolean_text,
     is_decimal_text,
     is_integer_text,
-    strict_integer_ok,
 )
 from podium.functions.dates import DATE_FORMATS, parse_edition_date
 from podium.functions.labels import language_label
@@ -25,7 +23,6 @@ __all__ = [
     "DATE_FORMATS",
     "MISSING_TOKENS",
     "boolean_value",
-    "decimal_ok",
     "double_value",
     "integer_ok",
     "integer_value",
@@ -36,5 +33,4 @@ __all__ = [
     "language_label",
     "null_if_missing",
     "parse_edition_date",
-    "strict_integer_ok",
 ]

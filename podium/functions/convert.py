@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 # An optionally signed decimal integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Such an integer, optionally followed by '.' and zeros only ('1100.0').
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-# Capture of the integer part of such a text (the whole text must match).
+# The integer part of a whole-number text such as '12', '-3' or '1100.0' (the whole text must match).
 WHOLE_NUMBER_GROUP = r"^([+-]?[0-9]+)(?:\.0*)?$"
 # A decimal number with optional fraction and exponent ('1', '0.5', '.5', '1e-3').
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -40,11 +38,6 @@ def integer_ok(c: Column) -> Column:
     return c.isNull() | integer_value(c).isNotNull()
 
 
-def strict_integer_ok(c: Column) -> Column:
-    """True when the text is null or is a plain integer (no fraction part)."""
-    return c.isNull() | is_integer_text(c)
-
-
 def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN)
 
@@ -54,10 +47,6 @@ def double_value(c: Column) -> Column:
     return F.when(is_decimal_text(c), c.try_cast("double"))
 
 
-def decimal_ok(c: Column) -> Column:
-    return c.isNull() | is_decimal_text(c)
-
-
 def is_boolean_text(c: Column) -> Column:
     """``true`` or ``false`` in any letter case."""
     return F.lower(c).isin("true", "false")
