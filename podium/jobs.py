@@ -302,6 +302,13 @@ def file_arrivals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.file_arrivals_by_year(_files(spark, data_dir), read_table(spark, data_dir, "source_rows", ["file_id"]))
 
 
+def year_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlog.year_load_status(
+        _files(spark, data_dir), _lake(spark, data_dir, "source_year"), _wh(spark, data_dir, "year"),
+        _runs(spark, data_dir),
+    )
+
+
 def stale_years_to_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.stale_years_to_reingest(_files(spark, data_dir), _runs(spark, data_dir))
 

@@ -218,3 +218,40 @@ FROM source_files f LEFT JOIN i USING (source_year)
 GROUP BY f.source_year
 HAVING max(i.last_ingest) IS NULL OR max(f.published_at) > max(i.last_ingest)
 """
+
+
+def year_load_status(source_files: DataFrame, lake: DataFrame, warehouse: DataFrame, runs: DataFrame) -> DataFrame:
+    """One line per year on how far its data got: files, lake rows, warehouse rows,
+    last completed ingest and load, and a status.
+
+    Status, first that applies: ``not ingested`` (files but no completed
+    ingest covers the year), ``stale`` (a file published after the last
+    ingest began), ``not loaded`` (lake rows but no warehouse rows),
+    ``excess`` (more warehouse than lake rows: repeated appends), else ``ok``.
+    Every input is reduced to one row per year before the joins.
+    """
+    files = source_files.groupBy(F.col("source_year").alias("year")).agg(
+        F.count("*").alias("files"), F.max("published_at").alias("last_published")
+    )
+    lake_rows = lake.groupBy(F.col("source_year").alias("year")).agg(F.count("*").alias("lake_rows"))
+    wh_rows = warehouse.where(F.col("year").isNotNull()).groupBy("year").agg(F.count("*").alias("warehouse_rows"))
+    ingests = _run_years(runs, SOURCE_TO_LAKE, True).groupBy("year").agg(F.max("started_at").alias("last_ingest"))
+    loads = _run_years(runs, LAKE_TO_WAREHOUSE, True).groupBy("year").agg(F.max("started_at").alias("last_load"))
+    joined = (
+        files.join(lake_rows, "year", "full")
+        .join(wh_rows, "year", "full")
+        .join(ingests, "year", "left")
+        .join(loads, "year", "left")
+        .where(F.col("year").isNotNull())
+        .fillna(0, ["files", "lake_rows", "warehouse_rows"])
+    )
+    status = (
+        F.when((F.col("files") > 0) & F.col("last_ingest").isNull(), F.lit("not ingested"))
+        .when(F.col("last_published") > F.col("last_ingest"), F.lit("stale"))
+        .when((F.col("lake_rows") > 0) & (F.col("warehouse_rows") == 0), F.lit("not loaded"))
+        .when(F.col("warehouse_rows") > F.col("lake_rows"), F.lit("excess"))
+        .otherwise(F.lit("ok"))
+    )
+    return joined.select(
+        "year", "files", "lake_rows", "warehouse_rows", "last_ingest", "last_load", status.alias("status")
+    )

@@ -210,3 +210,22 @@ def test_exact_quantile_matches_percentile(spark):
         assert got.keys() == expected.keys()
         for k in expected:
             assert got[k] == pytest.approx(expected[k], abs=1e-9), (q, k)
+
+
+def test_year_load_status(spark):
+    import datetime as dt
+
+    t = [dt.datetime(2023, 1, d) for d in range(1, 12)]
+    files = spark.createDataFrame(
+        [(1, 1999, "p", "h", t[0]), (2, 2000, "p", "h", t[5]), (3, 2001, "p", "h", t[0]), (4, 2002, "p", "h", t[0]),
+         (5, 2003, "p", "h", t[0])],
+        "file_id bigint, source_year bigint, path string, header string, published_at timestamp")
+    lake = spark.createDataFrame([(y,) for y in [1999, 2000, 2002, 2003, 2003]], "source_year bigint")
+    wh = wh_rows(spark, [{"year": y} for y in [1999, 2000, 2003, 2003, 2003, None]])
+    runs = spark.createDataFrame(
+        [(1, "source_to_lake", [1999, 2000, 2002, 2003], None, "COMPLETED", 1, t[1], t[2]),
+         (2, "lake_to_warehouse", [1999, 2003, 2003], "append", "COMPLETED", 1, t[2], t[3])],
+        "run_id bigint, flow string, years array<bigint>, mode string, state string, attempts int, "
+        "started_at timestamp, ended_at timestamp")
+    got = {r.year: r.status for r in runlog.year_load_status(files, lake, wh, runs).collect()}
+    assert got == {1999: "ok", 2000: "stale", 2001: "not ingested", 2002: "not loaded", 2003: "excess"}
