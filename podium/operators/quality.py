@@ -198,20 +198,53 @@ def conform_penalty(source_rows: DataFrame) -> DataFrame:
     )
 
 
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+CONFORM_PENALTY_SQL = f"""
+SELECT penalty AS penalty_text,
+       CASE WHEN penalty IS NULL OR penalty IN ({_TOKENS_SQL}) THEN NULL
+            WHEN regexp_full_match(penalty, '[+-]?[0-9]+(\\.0*)?')
+            THEN TRY_CAST(regexp_extract(penalty, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS penalty,
+       (penalty IS NULL OR penalty IN ({_TOKENS_SQL})
+        OR (regexp_full_match(penalty, '[+-]?[0-9]+(\\.0*)?')
+            AND TRY_CAST(regexp_extract(penalty, '^([+-]?[0-9]+)', 1) AS BIGINT) IS NOT NULL)) AS valid,
+       count(*)::BIGINT AS rows
+FROM source_rows GROUP BY penalty
+"""
+
+PARSE_EDITION_DATES_SQL = """
+WITH d AS (SELECT date AS date_text, count(*)::BIGINT AS rows FROM lake_rows WHERE date IS NOT NULL GROUP BY date),
+p AS (SELECT date_text, rows, coalesce(
+        CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date_text, '%Y-%m-%d') END,
+        CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(date_text, '%m/%d/%Y') END,
+        CASE WHEN regexp_full_match(date_text, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}') THEN try_strptime(date_text, '%B %d, %Y') END
+      )::DATE AS parsed FROM d)
+SELECT date_text, parsed, month(parsed)::BIGINT AS month, parsed IS NOT NULL AS valid, rows FROM p
+"""
+
+
 def repeated_source_records(source_rows: DataFrame) -> DataFrame:
-    """Records equal in all 21 fields (nulls equal) to the record just before them."""
-    prev = source_rows.select(
-        "file_id", (F.col("record_no") + 1).alias("record_no"), *[F.col(f).alias(f"p_{f}") for f in SOURCE_FIELDS]
+    """Records equal in all 21 fields (nulls equal) to the record just before them.
+
+    Records are first matched to their predecessor on narrow rows (file,
+    record number, a 64-bit hash of the fields), so the shuffle carries three
+    numbers per record instead of every field. Only hash matches, the true
+    repeats and rare collisions, are then compared field by field.
+    """
+    row_hash = F.xxhash64(*[F.coalesce(F.col(f), F.lit("\u0000null")) for f in SOURCE_FIELDS])
+    narrow = source_rows.select("file_id", "record_no", row_hash.alias("h"))
+    prev = narrow.select("file_id", (F.col("record_no") + 1).alias("record_no"), F.col("h").alias("ph"))
+    candidates = narrow.join(prev, ["file_id", "record_no"]).where(F.col("h") == F.col("ph")).select(
+        "file_id", "record_no"
     )
+    cur = source_rows.join(candidates, ["file_id", "record_no"], "left_semi")
+    before = source_rows.join(
+        candidates.select("file_id", (F.col("record_no") - 1).alias("record_no")), ["file_id", "record_no"], "left_semi"
+    ).select("file_id", (F.col("record_no") + 1).alias("record_no"), *[F.col(f).alias(f"p_{f}") for f in SOURCE_FIELDS])
     same = F.lit(True)
     for f in SOURCE_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col(f"p_{f}"))
-    return (
-        source_rows.join(prev, ["file_id", "record_no"], "inner")
-        .where(same)
-        .select("file_id", "record_no")
-        .distinct()
-    )
+    return cur.join(before, ["file_id", "record_no"]).where(same).select("file_id", "record_no").distinct()
 
 
 REPEATED_SOURCE_RECORDS_SQL = f"""

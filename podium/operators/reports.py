@@ -344,6 +344,13 @@ def champions_by_year(lake: DataFrame) -> DataFrame:
     )
 
 
+CHAMPIONS_BY_YEAR_SQL = """
+SELECT year, count(*)::BIGINT AS champions,
+       coalesce(list_sort(list(DISTINCT university) FILTER (WHERE university IS NOT NULL)), []) AS universities
+FROM lake_rows WHERE rank = 1 AND year IS NOT NULL GROUP BY year
+"""
+
+
 def university_appearances(warehouse: DataFrame) -> DataFrame:
     """Entries, distinct years and first and last year per university."""
     return (
