@@ -14,12 +14,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.tokens import MISSING_TOKENS
 from podium.operators.records import (
     LAKE_OUTPUT_COLUMNS,
     accepted_by_ingest,
     rejected_by_ingest,
-    type_bound,
+    typed_present_fields,
     typed_records,
 )
 from podium.operators.transforms import to_field_names
@@ -56,23 +55,19 @@ def read_quarantine(spark, quarantine_path: str) -> DataFrame:
     return read_typed(spark, quarantine_path, QUARANTINE)
 
 
-def bound_csv_records(raw: DataFrame) -> DataFrame:
-    """CSV rows (text, header names) in the bound-record form of the typing step.
+def csv_records(raw: DataFrame) -> DataFrame:
+    """CSV rows (text, header names) as source records.
 
     Header names are lower-cased (a collision fails) and spaces become
     underscores; a field the file lacks is null. ``file_id`` is a 64-bit hash
     of the file path; CSV rows carry no record number.
     """
     named = to_field_names(raw)
-    fields = [
-        (F.when(~F.col(f).isin(*MISSING_TOKENS), F.col(f)) if f in named.columns else F.lit(None).cast("string")).alias(f)
-        for f in SOURCE_FIELDS
-    ]
+    fields = [(F.col(f) if f in named.columns else F.lit(None).cast("string")).alias(f) for f in SOURCE_FIELDS]
     return named.select(
         F.xxhash64("source_file").alias("file_id"),
         F.lit(None).cast("bigint").alias("record_no"),
         "source_year",
-        F.lit(False).alias("header_collision"),
         *fields,
     )
 
@@ -80,7 +75,7 @@ def bound_csv_records(raw: DataFrame) -> DataFrame:
 def ingest_csv_to_lake(spark: SparkSession, path_template: str, years: Iterable[int], lake_path: str,
                        quarantine_path: str, multi_line: bool = True) -> DataFrame:
     """Yearly CSV files to the lake: read by header name, type, label, write by file year."""
-    typed = type_bound(bound_csv_records(read_yearly_csv(spark, path_template, years, multi_line)))
+    typed = typed_present_fields(csv_records(read_yearly_csv(spark, path_template, years, multi_line)))
     write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
     write_lake(rejected_by_ingest(typed), quarantine_path)
     return read_typed(spark, lake_path, LAKE)

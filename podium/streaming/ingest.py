@@ -16,13 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.operators.records import (
-    LAKE_OUTPUT_COLUMNS,
-    accepted_by_ingest,
-    bind_arrived,
-    rejected_by_ingest,
-    type_bound,
-)
+from podium.operators.records import LAKE_OUTPUT_COLUMNS, accepted_by_ingest, rejected_by_ingest
+from podium.operators.records import typed_arrivals as _typed
 from podium.schemas import SOURCE_FIELDS
 
 ARRIVALS = T.StructType(
@@ -48,7 +43,8 @@ def read_arrivals(spark: SparkSession, arrivals_path: str, files_per_batch: int
 
 
 def typed_arrivals(arrivals: DataFrame) -> DataFrame:
-    return type_bound(bind_arrived(arrivals))
+    """Arrived records typed exactly as by the batch ingest."""
+    return _typed(arrivals)
 
 
 def start_ingest(spark: SparkSession, arrivals_path: str, lake_path: str, checkpoint_path: str,
