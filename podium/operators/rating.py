@@ -86,6 +86,7 @@ def university_strength_rating(lake: DataFrame, tolerance: float = 1e-12, max_ro
 
     def apply_k(vec: dict[int, float]) -> dict[int, float]:
         """K v = B^T D^-1 B v, with v and the result indexed by year."""
+        # One row per year: its size is known on the driver, so the broadcast is bounded.
         v = spark.createDataFrame([(int(y), float(x)) for y, x in vec.items()], "year long, v double")
         q = mdb.join(F.broadcast(v), "year", "left").fillna(0.0, ["v"])
         q = q.withColumn("q", F.sum(F.col("m") * F.col("v")).over(by_uni) / F.col("d"))
