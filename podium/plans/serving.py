@@ -10,7 +10,6 @@ all four from scratch, which makes a stopped run recoverable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.operators.serving import BUILDERS
 from podium.schemas import SERVING

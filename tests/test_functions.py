@@ -91,8 +91,9 @@ def test_language_label_ignores_partitioning(spark):
 
 def test_name_key_laws(spark):
     # Made-up names: NFD accents, stray case and spacing.
-    nfc = "Université du Sud"
-    nfd = "Université du Sud"
+    nfc = unicodedata.normalize("NFC", "Universite\u0301 du Sud")
+    nfd = unicodedata.normalize("NFD", nfc)
+    assert nfc != nfd
     variants = [nfc, nfd, "  UNIVERSITÉ   du sud ", "université\tdu Sud", None]
     got = [r.k for r in one_col(spark, variants).select(name_key(F.col("v")).alias("k")).collect()]
     assert got[:4] == ["université du sud"] * 4

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from podium.operators.headers import check_file_headers, header_variants_report
 from podium.operators.quality import check_rank_order, conform_penalty, quarantine_bad_records, repeated_source_records
