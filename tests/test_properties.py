@@ -67,3 +67,41 @@ def test_name_key_laws(spark, texts):
         assert keys[unicodedata.normalize("NFD", t)] == base
         assert keys[f"  {t}  ".replace(" ", "  ")] == base
         assert keys[t.upper()] == base
+
+
+expected_names = ["year", "date", "host", "city", "venue", "rank", "university", "country", "team", "contestant 1",
+                  "contestant 2", "contestant 3", "gold", "silver", "bronze", "honorable", "score", "total",
+                  "score percentage", "penalty", "prize"]
+header_names = st.lists(
+    st.one_of(st.sampled_from(expected_names).map(lambda n: n.title() if len(n) % 2 else n.upper()),
+              st.sampled_from(["Notes", "Extra", " year", "Prize "])),
+    min_size=1, max_size=24,
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(header_names, min_size=1, max_size=5))
+def test_check_file_headers_by_hand(spark, headers):
+    import datetime as dt
+
+    from podium.operators.headers import check_file_headers
+    from podium.schemas import SOURCE_FILES
+
+    files = spark.createDataFrame(
+        [(i, 2000, "p", ",".join(h), dt.datetime(2020, 1, 1)) for i, h in enumerate(headers)], SOURCE_FILES
+    )
+    got = {r.file_id: r for r in check_file_headers(files).collect()}
+    for i, h in enumerate(headers):
+        names = [n.lower() for n in h]
+        missing = sorted(n for n in expected_names if n not in names)
+        extra = sorted(n for n in names if n not in expected_names)
+        collision = len(set(names)) < len(names)
+        seen = []
+        for n in names:
+            if n in expected_names and n not in seen:
+                seen.append(n)
+        reordered = seen != [n for n in expected_names if n in names]
+        r = got[i]
+        assert (r.n_columns, r.missing, r.extra, r.collision, r.reordered, r.valid) == (
+            len(names), missing, extra, collision, reordered, not missing and not collision
+        )
