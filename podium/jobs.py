@@ -102,6 +102,12 @@ def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_periods(_wh(spark, data_dir, "year"), read_table(spark, data_dir, "report_periods"))
 
 
+def medals_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.medals_by_period(
+        _wh(spark, data_dir, "year", "country", "gold", "silver", "bronze"), read_table(spark, data_dir, "report_periods")
+    )
+
+
 # ---- standings reports ------------------------------------------------------
 
 def medal_table_by_country(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:

@@ -14,4 +14,7 @@ Modules group operators by the table they read and the question they answer:
     approx      sketch-based estimates for large histories
     names       name normalization and misspelling clusters
     rating      pairwise-comparison strength rating of universities
+    labels      the repeatable language label per (year, team)
+    prefix      blocked prefix sums over ordered tallies
+    quantiles   exact quantiles without gathering a group's values
 """

@@ -124,6 +124,41 @@ GROUP BY p.period
 """
 
 
+def medals_by_period(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
+    """Medal counts and entries per named year range and team country.
+
+    The period companion of the medal table: rows are first counted per
+    (year, country), then spread to the periods covering their year by an
+    equi-join on the periods' expanded years.
+    """
+    per_year = (
+        warehouse.where(F.col("year").isNotNull())
+        .groupBy("year", "country")
+        .agg(
+            F.count_if(F.col("gold")).alias("gold"),
+            F.count_if(F.col("silver")).alias("silver"),
+            F.count_if(F.col("bronze")).alias("bronze"),
+            F.count("*").alias("teams"),
+        )
+    )
+    period_years = periods.select(
+        "period",
+        F.explode(F.when(F.col("first_year") <= F.col("last_year"), F.sequence("first_year", "last_year"))).alias("year"),
+    )
+    return period_years.join(per_year, "year").groupBy("period", "country").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("gold", "silver", "bronze", "teams")]
+    )
+
+
+MEDALS_BY_PERIOD_SQL = """
+SELECT p.period, w.country, count(*) FILTER (WHERE w.gold)::BIGINT AS gold,
+       count(*) FILTER (WHERE w.silver)::BIGINT AS silver, count(*) FILTER (WHERE w.bronze)::BIGINT AS bronze,
+       count(*)::BIGINT AS teams
+FROM report_periods p JOIN warehouse_rows w ON w.year BETWEEN p.first_year AND p.last_year
+GROUP BY p.period, w.country
+"""
+
+
 # ---- per-year shares -------------------------------------------------------
 
 def language_share_by_year(warehouse: DataFrame) -> DataFrame:
