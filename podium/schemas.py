@@ -31,6 +31,7 @@ TEXT_FIELDS = [f for f in SOURCE_FIELDS if f not in INTEGER_FIELDS + BOOLEAN_FIE
 # The seven columns the warehouse load drops.
 DROPPED_COLUMNS = ["rank", "team", "contestant_1", "contestant_2", "contestant_3", "score_percentage", "prize"]
 
+# The made-up language labels, in label-number order (label 1 is java).
 LANGUAGE_LABELS = ["java", "cpp", "c", "kotlin", "python"]
 
 
