@@ -132,3 +132,14 @@ def test_quarantine_summary_counts_match_records(spark, sf_small):
     got = {(r.source_year, r.reason): r.rejected for r in summary.collect()}
     assert got == expected
     assert all(0 < r.share <= 1 for r in summary.collect())
+
+
+def test_check_score_percentage(spark):
+    from podium.operators.quality import check_score_percentage
+
+    files = files_df(spark, [(1, 1999, FULL)])
+    recs = [record(1, 1), record(1, 2, score_percentage="0.7"), record(1, 3, total="0", score="0", score_percentage="0"),
+            record(1, 4, score_percentage="NaN"), record(1, 5, score="5", total="8", score_percentage="0.6250000001")]
+    got = {(r.file_id, r.record_no): (r.score_percentage, r.expected)
+           for r in check_score_percentage(files, rows_df(spark, recs)).collect()}
+    assert got == {(1, 2): (0.7, 0.75)}
