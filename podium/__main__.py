@@ -25,6 +25,26 @@ def available() -> dict:
     }
 
 
+def describe(name: str) -> str:
+    """First docstring line of the ready-to-run function, or of the operator it calls."""
+    import importlib
+    import pkgutil
+
+    import podium.operators
+    import podium.plans
+
+    own = getattr(jobs, name).__doc__
+    if own:
+        return own.strip().splitlines()[0]
+    for package in (podium.operators, podium.plans):
+        for info in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{info.name}")
+            fn = getattr(module, name, None)
+            if inspect.isfunction(fn) and fn.__doc__:
+                return fn.__doc__.strip().splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m podium")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,9 +60,8 @@ def main(argv: list[str] | None = None) -> None:
 
     names = available()
     if args.command == "list":
-        for name, fn in sorted(names.items()):
-            doc = (inspect.getdoc(fn) or "").splitlines()
-            print(f"{name:40s} {doc[0] if doc else ''}")
+        for name in sorted(names):
+            print(f"{name:38s} {describe(name)}")
         return
     if args.name not in names:
         parser.error(f"unknown report or job {args.name!r}; see 'list'")

@@ -58,18 +58,22 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- serving tables and dashboard views -------------------------------------
 
 def build_hosts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the hosts table: distinct (year, city) pairs of the warehouse."""
     return serving_plan.build_table(_wh(spark, data_dir), "hosts", new_run_dir(spark, "hosts"))
 
 
 def build_countries_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the countries table: (year, country) of every warehouse row."""
     return serving_plan.build_table(_wh(spark, data_dir), "countries", new_run_dir(spark, "countries"))
 
 
 def build_teams_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the teams table: warehouse rows per year."""
     return serving_plan.build_table(_wh(spark, data_dir), "teams", new_run_dir(spark, "teams"))
 
 
 def build_languages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the languages table: (year, language) of every warehouse row."""
     return serving_plan.build_table(_wh(spark, data_dir), "languages", new_run_dir(spark, "languages"))
 
 

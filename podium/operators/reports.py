@@ -162,6 +162,7 @@ GROUP BY p.period, w.country
 # ---- per-year shares -------------------------------------------------------
 
 def language_share_by_year(warehouse: DataFrame) -> DataFrame:
+    """Count and fraction of each language label among a year's entries."""
     counts = warehouse.groupBy("year", "language").agg(F.count("*").alias("teams"))
     return _share_within(counts, ["year"])
 
@@ -174,6 +175,7 @@ FROM warehouse_rows GROUP BY year, language
 
 
 def country_share_by_year(warehouse: DataFrame) -> DataFrame:
+    """Each team country's count and fraction of a year's entries."""
     counts = warehouse.groupBy("year", "country").agg(F.count("*").alias("teams"))
     return _share_within(counts, ["year"])
 
@@ -186,6 +188,7 @@ FROM warehouse_rows GROUP BY year, country
 
 
 def score_distribution_by_year(warehouse: DataFrame) -> DataFrame:
+    """Histogram of problems solved: entries and share per year and score."""
     counts = warehouse.groupBy("year", "score").agg(F.count("*").alias("teams"))
     return _share_within(counts, ["year"])
 
@@ -408,6 +411,7 @@ FROM warehouse_rows WHERE university IS NOT NULL GROUP BY university
 
 
 def universities_per_country_by_year(warehouse: DataFrame) -> DataFrame:
+    """Distinct universities and entries per team country and year."""
     return warehouse.groupBy("year", "country").agg(
         F.countDistinct("university").alias("universities"), F.count("*").alias("teams")
     )
@@ -420,6 +424,7 @@ FROM warehouse_rows GROUP BY year, country
 
 
 def editions_by_host_country(warehouse: DataFrame) -> DataFrame:
+    """Distinct years hosted and entries seen per host country."""
     return warehouse.groupBy("host").agg(
         F.countDistinct("year").alias("editions"), F.count("*").alias("teams")
     )
