@@ -120,6 +120,10 @@ def medal_table_by_country(spark: SparkSession, data_dir: str, lo: int | None =
     )
 
 
+def gold_medal_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.gold_medal_countries(_wh(spark, data_dir, "year", "country", "gold"))
+
+
 def medal_table_by_university(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.medal_table_by_university(_wh(spark, data_dir, "university", "gold", "silver", "bronze"))
 

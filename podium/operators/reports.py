@@ -237,6 +237,32 @@ FROM warehouse_rows GROUP BY country
 """
 
 
+def gold_medal_countries(warehouse: DataFrame) -> DataFrame:
+    """Team countries that won gold: gold entries, years with a gold, first and last gold year.
+
+    Counted per (country, year) first, so a country with many entries is a
+    few dozen rows before the final grouping.
+    """
+    per_year = (
+        warehouse.where(F.col("gold") & F.col("country").isNotNull() & F.col("year").isNotNull())
+        .groupBy("country", "year")
+        .agg(F.count("*").alias("n"))
+    )
+    return per_year.groupBy("country").agg(
+        F.sum("n").cast("bigint").alias("gold"),
+        F.count("*").alias("gold_years"),
+        F.min("year").alias("first_gold_year"),
+        F.max("year").alias("last_gold_year"),
+    )
+
+
+GOLD_MEDAL_COUNTRIES_SQL = """
+SELECT country, count(*)::BIGINT AS gold, count(DISTINCT year)::BIGINT AS gold_years,
+       min(year) AS first_gold_year, max(year) AS last_gold_year
+FROM warehouse_rows WHERE gold AND country IS NOT NULL AND year IS NOT NULL GROUP BY country
+"""
+
+
 def medal_table_by_university(warehouse: DataFrame) -> DataFrame:
     """Medal counts per university with at least one medal."""
     return (
