@@ -65,10 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.name not in names:
         parser.error(f"unknown report or job {args.name!r}; see 'list'")
-    spark = build_session(master=args.master)
-    for item in args.conf:
-        key, _, value = item.partition("=")
-        spark.conf.set(key, value)
+    conf = dict(item.partition("=")[::2] for item in args.conf)
+    spark = build_session(master=args.master, conf=conf)
     df = names[args.name](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

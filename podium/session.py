@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "podium", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "podium", shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with settings suited to these jobs.
 
     Adaptive execution coalesces the many small shuffle partitions of the
@@ -37,6 +38,8 @@ def build_session(master: str | None = None, app_name: str = "podium", shuffle_p
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
