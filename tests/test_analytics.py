@@ -229,3 +229,15 @@ def test_year_load_status(spark):
         "started_at timestamp, ended_at timestamp")
     got = {r.year: r.status for r in runlog.year_load_status(files, lake, wh, runs).collect()}
     assert got == {1999: "ok", 2000: "stale", 2001: "not ingested", 2002: "not loaded", 2003: "excess"}
+
+
+def test_periods_wider_than_the_data(spark):
+    rows = [{"year": y, "country": "X", "gold": y % 2 == 0} for y in (2000, 2001, 2001)] + [{"year": None}]
+    wh = wh_rows(spark, rows)
+    periods = spark.createDataFrame(
+        [("all", 0, 1_000_000_000), ("empty", 1990, 1995), ("backwards", 2001, 2000), ("one", 2001, 2001)],
+        "period string, first_year bigint, last_year bigint")
+    got = {r.period: (r.editions, r.teams) for r in reports.compare_periods(wh, periods).collect()}
+    assert got == {"all": (2, 3), "empty": (0, 0), "backwards": (0, 0), "one": (1, 2)}
+    medals = {(r.period, r.country): (r.gold, r.teams) for r in reports.medals_by_period(wh, periods).collect()}
+    assert medals == {("all", "X"): (1, 3), ("one", "X"): (0, 2)}
