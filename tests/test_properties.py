@@ -105,3 +105,44 @@ def test_check_file_headers_by_hand(spark, headers):
         assert (r.n_columns, r.missing, r.extra, r.collision, r.reordered, r.valid) == (
             len(names), missing, extra, collision, reordered, not missing and not collision
         )
+
+
+run_logs = st.lists(
+    st.tuples(
+        st.sampled_from(["lake_to_warehouse", "lake_to_warehouse", "source_to_lake"]),
+        st.lists(st.integers(1999, 2003), max_size=4),
+        st.sampled_from(["append", "replace"]),
+        st.sampled_from(["COMPLETED", "COMPLETED", "FAILED"]),
+        st.integers(0, 5),
+    ),
+    min_size=1, max_size=12,
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(run_logs)
+def test_double_loaded_years_replay(spark, runs):
+    import datetime as dt
+
+    from podium.operators.runlog import double_loaded_years
+
+    rows = [(i + 1, flow, years, mode, state, 1, dt.datetime(2023, 1, 1) + dt.timedelta(days=day), None)
+            for i, (flow, years, mode, state, day) in enumerate(runs)]
+    df = spark.createDataFrame(
+        rows, "run_id bigint, flow string, years array<bigint>, mode string, state string, attempts int, "
+              "started_at timestamp, ended_at timestamp")
+    got = {r.year: (r.copies, r.appends, r.last_run_id) for r in double_loaded_years(df).collect()}
+
+    done = sorted((r for r in rows if r[1] == "lake_to_warehouse" and r[4] == "COMPLETED"), key=lambda r: (r[6], r[0]))
+    copies, appends, last = {}, {}, {}
+    for run_id, _, years, mode, *_ in done:
+        for y in set(years):
+            last[y] = run_id
+            if mode == "replace":
+                copies[y], appends[y] = 1, 0
+        if mode == "append":
+            for y in years:
+                copies[y] = copies.get(y, 0) + 1
+                appends[y] = appends.get(y, 0) + 1
+    expected = {y: (c, appends.get(y, 0), last[y]) for y, c in copies.items() if c > 1}
+    assert got == expected
