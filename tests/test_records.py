@@ -1,7 +1,9 @@
-"""Binding of source records to their headers, typing and reject reasons."""
+"""Binding of source records to their headers, typing and reject reasons.
 
-import datetime as dt
+All files, headers and records here are made up for the tests.
+"""
 
+import datetime as dt
 
 from podium.operators.headers import check_file_headers, header_variants_report
 from podium.operators.quality import check_rank_order, conform_penalty, quarantine_bad_records, repeated_source_records
@@ -21,6 +23,7 @@ def files_df(spark, rows):
 
 
 def record(file_id, record_no, **fields):
+    """A made-up source record; keyword arguments override its field texts."""
     base = {f: None for f in SOURCE_FIELDS}
     base.update(year="1999", date="1999-04-11", host="Norland", city="Aston", venue='Hall "A", East',
                 rank="1", university="North Tech", country="Norland", team="Ants", gold="True", silver="False",
