@@ -146,3 +146,72 @@ def test_double_loaded_years_replay(spark, runs):
                 appends[y] = appends.get(y, 0) + 1
     expected = {y: (c, appends.get(y, 0), last[y]) for y, c in copies.items() if c > 1}
     assert got == expected
+
+
+field_texts = {
+    "year": st.sampled_from(["1999", "2000", "1999.0", "NA", "", "19x9", None]),
+    "date": st.sampled_from(["1999-04-11", "4/11/1999", "April 11, 1999", "TBA", "", "1999-4-11", None]),
+    "rank": st.sampled_from(["1", "2", "n/a", "1.5", None]),
+    "score": st.sampled_from(["0", "7", "7.0", "seven", "NaN"]),
+    "penalty": st.sampled_from(["900", "1100.0", "12.5", "N/A", "", "-3", None]),
+    "gold": st.sampled_from(["True", "false", "TRUE", "yes", "null"]),
+    "score_percentage": st.sampled_from(["0.5", "1", ".25", "1e-1", "half", "nan"]),
+    "team": st.sampled_from(["Ants", "Bees", "", "NA", None]),
+}
+
+
+def python_reason(rec, has_prize_header=True):
+    from podium.functions.tokens import MISSING_TOKENS
+
+    def text(f):
+        v = rec.get(f)
+        return None if v is None or v in MISSING_TOKENS else v
+
+    def integer(v):
+        m = re.fullmatch(r"([+-]?[0-9]+)(\.0*)?", v, flags=re.ASCII)
+        return int(m.group(1)) if m else None
+
+    def convertible(f, kind):
+        v = text(f)
+        if v is None:
+            return True
+        if kind == "int":
+            return integer(v) is not None
+        if kind == "bool":
+            return v.lower() in ("true", "false")
+        return re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v, flags=re.ASCII) is not None
+
+    kinds = {"year": "int", "rank": "int", "score": "int", "penalty": "int", "gold": "bool", "score_percentage": "dec"}
+    if not all(convertible(f, k) for f, k in kinds.items()):
+        return "unconvertible", None
+    y = text("year")
+    year = integer(y) if y is not None else None
+    d = text("date")
+    if d is not None and not (re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d) or re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", d)
+                              or re.fullmatch(r"[A-Za-z]+ [0-9]{1,2}, [0-9]{4}", d)):
+        return "bad_date", year
+    if year is None:
+        return "missing_year", None
+    if year != 1999:
+        return "year_mismatch", year
+    return None, year
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.fixed_dictionaries(field_texts), min_size=1, max_size=15))
+def test_record_typing_matches_rules(spark, recs):
+    import datetime as dt
+
+    from podium.operators.records import typed_records
+    from podium.schemas import SOURCE_FIELDS, SOURCE_FILES, SOURCE_ROWS
+
+    header = ",".join(n.title() for n in expected_names)
+    files = spark.createDataFrame([(1, 1999, "p", header, dt.datetime(2020, 1, 1))], SOURCE_FILES)
+    base = {"silver": "False", "bronze": "False", "honorable": "False", "total": "12"}
+    rows = [(1, i + 1, *[{**base, **r}.get(f) for f in SOURCE_FIELDS]) for i, r in enumerate(recs)]
+    got = {r.record_no: r for r in typed_records(files, spark.createDataFrame(rows, SOURCE_ROWS)).collect()}
+    for i, r in enumerate(recs):
+        reason, year = python_reason({**base, **r})
+        assert got[i + 1].reason == reason, r
+        if reason != "unconvertible":
+            assert got[i + 1].year == year, r
