@@ -215,3 +215,36 @@ def test_record_typing_matches_rules(spark, recs):
         assert got[i + 1].reason == reason, r
         if reason != "unconvertible":
             assert got[i + 1].year == year, r
+
+
+@settings(max_examples=20, deadline=None)
+@given(run_logs)
+def test_latest_load_and_never_loaded_replay(spark, runs):
+    import datetime as dt
+
+    from podium.operators.runlog import latest_completed_load_by_year, years_never_loaded
+
+    rows = [(i + 1, flow, years, mode, state, i % 3 + 1, dt.datetime(2023, 1, 1) + dt.timedelta(days=day), None)
+            for i, (flow, years, mode, state, day) in enumerate(runs)]
+    df = spark.createDataFrame(
+        rows, "run_id bigint, flow string, years array<bigint>, mode string, state string, attempts int, "
+              "started_at timestamp, ended_at timestamp")
+    loads = [r for r in rows if r[1] == "lake_to_warehouse"]
+    done = [r for r in loads if r[4] == "COMPLETED"]
+
+    latest = {}
+    for r in sorted(done, key=lambda r: (r[6], r[0])):
+        for y in r[2]:
+            latest[y] = (r[0], r[3])
+    got = {r.year: (r.run_id, r.mode) for r in latest_completed_load_by_year(df).collect()}
+    assert got == latest
+
+    covered = {y for r in done for y in r[2]}
+    expected = {}
+    for y in range(1999, 2004):
+        if y in covered:
+            continue
+        tried = [r for r in loads if r[4] != "COMPLETED" and y in r[2]]
+        expected[y] = (bool(tried), sum(r[5] for r in tried))
+    got = {r.year: (r.attempted, r.attempts) for r in years_never_loaded(df, 1999, 2003).collect()}
+    assert got == expected
