@@ -248,3 +248,19 @@ def test_latest_load_and_never_loaded_replay(spark, runs):
         expected[y] = (bool(tried), sum(r[5] for r in tried))
     got = {r.year: (r.attempted, r.attempts) for r in years_never_loaded(df, 1999, 2003).collect()}
     assert got == expected
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.dictionaries(st.tuples(st.integers(0, 2), st.integers(-50, 200)), st.integers(1, 9), min_size=1, max_size=60),
+    st.sampled_from([1, 2, 3, 7, 64]),
+)
+def test_blocked_prefix_sums(spark, tallies, block):
+    from podium.operators.prefix import strict_prefix_sums
+
+    df = spark.createDataFrame([(g, r, w) for (g, r), w in tallies.items()], "g bigint, r bigint, w bigint")
+    got = {(x.g, x.r): (x.before, x.after) for x in strict_prefix_sums(df, ["g"], "r", "w", block_size=block).collect()}
+    for (g, r), w in tallies.items():
+        before = sum(w2 for (g2, r2), w2 in tallies.items() if g2 == g and r2 < r)
+        after = sum(w2 for (g2, r2), w2 in tallies.items() if g2 == g and r2 > r)
+        assert got[(g, r)] == (before, after)
