@@ -264,3 +264,22 @@ def test_blocked_prefix_sums(spark, tallies, block):
         before = sum(w2 for (g2, r2), w2 in tallies.items() if g2 == g and r2 < r)
         after = sum(w2 for (g2, r2), w2 in tallies.items() if g2 == g and r2 > r)
         assert got[(g, r)] == (before, after)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-20, 20).map(float))),
+             min_size=1, max_size=80),
+    st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.9, 1.0]),
+)
+def test_exact_quantile_property(spark, data, q):
+    import pytest
+
+    from podium.operators.quantiles import exact_quantile
+
+    df = spark.createDataFrame(data, "g string, x double")
+    got = {r.g: r.m for r in exact_quantile(df, ["g"], "x", q, "m").collect()}
+    expected = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("x", q).alias("m")).where("m is not null").collect()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
