@@ -12,9 +12,8 @@ comparing all pairs of names:
   deleted, so deleted variants are equi-joined to the keys themselves.
 
 Variants are compared through two independent 64-bit and 32-bit hashes, and
-every link is re-checked with ``levenshtein(a, b, 1)``. Connected components
-are found by iterative min-label propagation over the link graph, with a
-reliable checkpoint per round.
+every link is re-checked with ``levenshtein(a, b, 1)``. Clusters are the
+connected components of the links.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.names import with_name_keys
+from podium.operators.components import connected_components
 
 
 def university_keys(warehouse: DataFrame, column: str = "university") -> DataFrame:
@@ -83,30 +83,6 @@ def edit_distance_links(keys: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each vertex (column ``v``) with the smallest vertex of its component.
-
-    Only vertices touching an edge take part in the rounds; the others are
-    their own component. Each round takes the minimum label over neighbours
-    and is checkpointed, which also cuts the growing lineage.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct().checkpoint()
-    active = both.select(F.col("src").alias("v")).distinct()
-    labels = active.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        pushed = both.join(labels, both.src == labels.v).select(F.col("dst").alias("v"), "label")
-        new = pushed.union(labels).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return vertices.join(labels, "v", "left").select("v", F.coalesce("label", "v").alias("label"))
-
-
 def university_name_clusters(warehouse: DataFrame) -> DataFrame:
     """Clusters of name keys linked by chains of one-character edits."""
     keys = (
@@ -116,8 +92,7 @@ def university_name_clusters(warehouse: DataFrame) -> DataFrame:
         .checkpoint()
     )
     links = edit_distance_links(keys.select("name_key"))
-    comp = connected_components(keys.select(F.col("name_key").alias("v")), links)
-    return (
-        keys.join(comp.withColumnRenamed("v", "name_key"), "name_key")
-        .select("name_key", F.col("label").alias("cluster"), "rows")
+    comp = connected_components(links).withColumnRenamed("v", "name_key")
+    return keys.join(comp, "name_key", "left").select(
+        "name_key", F.coalesce("label", "name_key").alias("cluster"), "rows"
     )

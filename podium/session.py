@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -79,6 +79,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/podium/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the work root and read it back.
+
+    This cuts the lineage like a checkpoint, keeps the rows on shared storage
+    when executors are lost, and lets later steps read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
