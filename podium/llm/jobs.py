@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from podium.llm.language import identify_languages, learn_languages
 from podium.llm.mixing import mix_sources
 from podium.llm.nearest import nearest_neighbours
+from podium.llm.neardup import similar_documents
 from podium.llm.packing import pack_documents
 from podium.llm.quality import judge_quality
 from podium.llm.shards import document_shards
@@ -70,3 +71,8 @@ def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = learn_languages(documents.where(~held_out).select("text", "lang"))
     return identify_languages(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return similar_documents(_table(spark, data_dir, "documents")).drop("key")

@@ -1,8 +1,9 @@
 """Web pages to WARC archives and back, on any storage that PyArrow and Spark share.
 
-Writing range-sorts the pages by id into ranges of nearly equal bytes, so the
-same pages always give the same files, byte for byte. Each task streams its range
-into gzip files, one member per record, and begins a new file once the current
+Pages are packed into records first, each a gzip member, so only compressed pages
+are moved. The records are range-sorted by page id into ranges of nearly equal
+bytes: the same pages always give the same files, byte for byte. Each task
+streams its range into files and begins a new file once the current
 one has reached its compressed size. Files are first written under temporary
 names of the task attempt. When all are complete, the manifest of the attempts
 that Spark accepted is stored, their files get their final names, and a second
@@ -101,6 +102,13 @@ def write_pages(pages: DataFrame, path: str, file_bytes: int = 256 << 20, range_
         F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
     )
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            refers_to = [None if x is None else int(x) for x in batch["refers_to"]]
+            records = [_page_record(*row, date) for row in zip(
+                batch["page_id"], batch["url"], batch["payload"], batch["size"], batch["sha1"], refers_to)]
+            yield batch[["range", "page_id", "sha1"]].assign(record=records)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = _storage(path)
         attempt = f"_temporary/{uuid.uuid4().hex}"
@@ -126,8 +134,7 @@ def write_pages(pages: DataFrame, path: str, file_bytes: int = 256 << 20, range_
                                       b"format: WARC File Format 1.1\r\n", date))
                     done.append([f"{attempt}/{name}", name, 0, 0])
                     part += 1
-                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                out.write(_page_record(row.page_id, row.url, row.payload, row.size, row.sha1, refers_to, date))
+                out.write(row.record)
                 done[-1][2] += 1
                 if out.tell() >= file_bytes:
                     close()
@@ -144,9 +151,9 @@ def write_pages(pages: DataFrame, path: str, file_bytes: int = 256 << 20, range_
             yield batch
 
     # The id as text keeps ids beyond 2**53 exact where a column also has nulls.
-    by_range = rows.withColumn("refers_to", F.col("refers_to").cast("string")).repartitionById(
-        ranges, F.col("range")
-    ).sortWithinPartitions("range", "page_id", "sha1", "url")
+    packed = rows.withColumn("refers_to", F.col("refers_to").cast("string")).mapInPandas(
+        pack, "range int, page_id long, sha1 string, record binary")
+    by_range = packed.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "page_id", "sha1", "record")
     by_range.mapInPandas(write, FILES).write.parquet(f"{path}/written")
     written = pages.sparkSession.read.parquet(f"{path}/written")
     written.mapInPandas(rename, FILES).drop("temporary").write.parquet(f"{path}/manifest")
@@ -185,7 +192,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
                                        if headers["warc-type"] != "warcinfo")
 
     names = spark.read.parquet(f"{path}/manifest").select("name")
-    return names.repartition(F.col("name")).mapInPandas(read, RECORDS)
+    return names.repartition(max(1, names.count())).mapInPandas(read, RECORDS)  # about a task for each file
 
 
 def _page(headers: dict[str, str], block: bytes) -> tuple:
