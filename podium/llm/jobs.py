@@ -16,6 +16,7 @@ from podium.llm.mixing import mix_sources
 from podium.llm.nearest import nearest_neighbours
 from podium.llm.neardup import similar_documents
 from podium.llm.packing import pack_documents
+from podium.llm.passages import repeated_passages
 from podium.llm.quality import judge_quality
 from podium.llm.shards import document_shards
 from podium.llm.warc import read_pages, write_pages
@@ -76,3 +77,8 @@ def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return similar_documents(_table(spark, data_dir, "documents")).drop("key")
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of documents that other documents repeat."""
+    return repeated_passages(_table(spark, data_dir, "documents")).drop("parts")

@@ -73,3 +73,10 @@ def min_hashes(shingles: np.ndarray, n: int) -> np.ndarray:
         mixed = (part[None, :] ^ factors[0][:, None]) * (factors[1][:, None] | np.uint64(1))
         low = np.minimum(low, (mixed ^ (mixed >> np.uint64(32))).min(axis=1))
     return low
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run of words from a start up to an end."""
+    up, down = _grown_powers(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)))
+    return mix((sums[ends] - sums[starts]) * down[starts])
