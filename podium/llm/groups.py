@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], by: Sequence[str]) -> Iterator[pd.DataFrame]:
@@ -35,3 +36,13 @@ def whole_groups(batches: Iterator[pd.DataFrame], by: Sequence[str]) -> Iterator
         last = tuple(values[-1] for values in keys)
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def in_groups(rows: DataFrame, by: Sequence[str], *then: str) -> DataFrame:
+    """Bring the rows of each group together, sorted, for ``whole_groups``.
+
+    The number of partitions is given, because Spark would otherwise merge small
+    ones: here a few bytes can mean much work.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *then)

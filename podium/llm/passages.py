@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.groups import whole_groups
+from podium.llm.groups import in_groups, whole_groups
 from podium.llm.words import mix, run_hashes, shingle_hashes, shingle_set, word_hashes
 from podium.operators.components import connected_components
 from podium.session import materialize
@@ -125,7 +125,7 @@ def _near_copies(documents: DataFrame, found: DataFrame, size: int, threshold: f
             if common >= threshold * (len(sets[0]) + len(sets[-1]) - common):
                 yield pd.DataFrame({"a": pair["content"].iloc[:1], "b": pair["other"].iloc[:1]})
 
-    rows = asked.join(texts, "of").repartition("content", "other").sortWithinPartitions("content", "other", "of")
+    rows = in_groups(asked.join(texts, "of"), ["content", "other"], "of")
     return rows.select("content", "other", "text").mapInPandas(verify, "a long, b long")
 
 
