@@ -78,16 +78,21 @@ def _spread(present: np.ndarray, most: int) -> list[int]:
 
 
 def _fit(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often to use each pattern: least squares by multiplicative steps, which stay non-negative."""
+    """How often to use each pattern: least squares by multiplicative steps, which stay non-negative.
+
+    Errors count by the square of their length, as a long piece left over is hardest to place.
+    """
+    weight = np.arange(len(counts), dtype=float) ** 2
+
     def used(x: np.ndarray) -> np.ndarray:
         total = np.bincount(patterns.ravel(), np.repeat(x, 4), len(counts))
         total[0] = 0
         return total
 
     x = np.ones(len(patterns))
-    wanted = counts[patterns].sum(axis=1)
+    wanted = (weight * counts)[patterns].sum(axis=1)
     for _ in range(FIT_ROUNDS):
-        x *= wanted / np.maximum(used(x)[patterns].sum(axis=1), 1e-9)
+        x *= wanted / np.maximum((weight * used(x))[patterns].sum(axis=1), 1e-9)
     # No length may be used more often than it occurs.
     share = np.ones(len(counts))
     total = used(x)

@@ -47,7 +47,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
     )
     # A number for each window of three words; windows with equal numbers are equal.
     rows = rows.withColumn("windows", F.expr(
-        "transform(sequence(0, greatest(size(words) - 3, 0)), i -> xxhash64(words[i], get(words, i + 1), get(words, i + 2)))"
+        "transform(sequence(0, greatest(size(words) - 3, 0)), i -> xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)))"
     ))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     rows = rows.withColumn("sorted", F.when(repeats, F.expr("sort_array(transform(windows, (w, i) -> struct(w, i)))")))
