@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line break.
 # An optionally signed decimal integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The integer part of a whole-number text such as '12', '-3' or '1100.0' (the whole text must match).
-WHOLE_NUMBER_GROUP = r"^([+-]?[0-9]+)(?:\.0*)?$"
+WHOLE_NUMBER_GROUP = r"^([+-]?[0-9]+)(?:\.0*)?\z"
 # A decimal number with optional fraction and exponent ('1', '0.5', '.5', '1e-3').
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_integer_text(c: Column) -> Column:
-    """An optionally signed decimal integer that fits in 64 bits."""
-    return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
+    """An optionally signed decimal integer of any size."""
+    return c.rlike(INTEGER_PATTERN)
 
 
 def integer_value(c: Column) -> Column:

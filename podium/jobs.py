@@ -318,7 +318,7 @@ def file_arrivals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.year_load_status(
-        _files(spark, data_dir), _lake(spark, data_dir, "source_year"), _wh(spark, data_dir, "year"),
+        _files(spark, data_dir), _lake(spark, data_dir, "year"), _wh(spark, data_dir, "year"),
         _runs(spark, data_dir),
     )
 

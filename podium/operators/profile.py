@@ -3,7 +3,8 @@
 Types follow the rules of a default CSV reader: a column of integers is
 ``bigint`` unless a value is missing (then ``double``), decimal numbers are
 ``double``, ``true``/``false`` in any case is ``boolean``, anything else
-``string``. Each value is classified once into three "is not" bits; one wide
+``string``, as are integers of which one exceeds 64 bits. Each value is classified
+once into three "is not" bits and one for such a large integer; one wide
 aggregation (with map-side partial aggregation) keeps, per field, the count
 of missing values and the OR of the bits, so only one partial row per file
 and task is shuffled and the records are never multiplied by the fields.
@@ -21,15 +22,15 @@ from podium.schemas import SOURCE_FIELDS, SOURCE_HEADER_NAMES
 from podium.sources.tables import spread
 
 
-# Bits of a value's class: 1 = not an integer, 2 = not a decimal, 4 = not a boolean.
-_NOT_INT, _NOT_DEC, _NOT_BOOL = 1, 2, 4
+# Bits of a value's class: 1 = not an integer, 2 = not a decimal, 4 = not a boolean, 8 = an integer beyond 64 bits.
+_NOT_INT, _NOT_DEC, _NOT_BOOL, _LARGE = 1, 2, 4, 8
 
 
 def _class_bits(c: Column) -> Column:
     """Class bits of a present value; 0 for a missing one (it constrains nothing)."""
     return (
         F.when(is_missing(c), F.lit(0))
-        .when(is_integer_text(c), F.lit(_NOT_BOOL))
+        .when(is_integer_text(c), F.when(c.try_cast("bigint").isNull(), _NOT_BOOL | _LARGE).otherwise(_NOT_BOOL))
         .when(is_decimal_text(c), F.lit(_NOT_INT | _NOT_BOOL))
         .when(is_boolean_text(c), F.lit(_NOT_INT | _NOT_DEC))
         .otherwise(F.lit(_NOT_INT | _NOT_DEC | _NOT_BOOL))
@@ -76,6 +77,7 @@ def _inferred_type(f: str) -> Column:
     n, miss, bits = F.col("n"), F.col(f"{f}__missing"), F.coalesce(F.col(f"{f}__bits"), F.lit(0))
     return (
         F.when(miss == n, F.lit("double"))
+        .when(bits.bitwiseAND(_NOT_INT | _LARGE) == _LARGE, F.lit("string"))
         .when((miss == 0) & (bits.bitwiseAND(_NOT_INT) == 0), F.lit("bigint"))
         .when(bits.bitwiseAND(_NOT_DEC) == 0, F.lit("double"))
         .when((miss == 0) & (bits.bitwiseAND(_NOT_BOOL) == 0), F.lit("boolean"))

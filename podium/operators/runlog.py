@@ -228,12 +228,13 @@ def year_load_status(source_files: DataFrame, lake: DataFrame, warehouse: DataFr
     ingest covers the year), ``stale`` (a file published after the last
     ingest began), ``not loaded`` (lake rows but no warehouse rows),
     ``excess`` (more warehouse than lake rows: repeated appends), else ``ok``.
+    Lake and warehouse rows are counted by their own year, so stray rows match.
     Every input is reduced to one row per year before the joins.
     """
     files = source_files.groupBy(F.col("source_year").alias("year")).agg(
         F.count("*").alias("files"), F.max("published_at").alias("last_published")
     )
-    lake_rows = lake.groupBy(F.col("source_year").alias("year")).agg(F.count("*").alias("lake_rows"))
+    lake_rows = lake.groupBy("year").agg(F.count("*").alias("lake_rows"))
     wh_rows = warehouse.where(F.col("year").isNotNull()).groupBy("year").agg(F.count("*").alias("warehouse_rows"))
     ingests = _run_years(runs, SOURCE_TO_LAKE, True).groupBy("year").agg(F.max("started_at").alias("last_ingest"))
     loads = _run_years(runs, LAKE_TO_WAREHOUSE, True).groupBy("year").agg(F.max("started_at").alias("last_load"))

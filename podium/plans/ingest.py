@@ -23,8 +23,9 @@ from podium.operators.records import (
 )
 from podium.operators.transforms import to_field_names
 from podium.schemas import LAKE, QUARANTINE, SOURCE_FIELDS
+from podium.session import materialize
 from podium.sources.csv import read_yearly_csv
-from podium.sources.tables import read_typed, write_lake
+from podium.sources.tables import read_typed, replace_partitions, write_lake
 
 
 def lake_records(source_files: DataFrame, source_rows: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
@@ -39,15 +40,18 @@ def ingest_source_to_lake(source_files: DataFrame, source_rows: DataFrame, lake_
                           quarantine_path: str, years: Iterable[int] | None = None) -> DataFrame:
     """Write the lake and the quarantine for ``years`` (default: every file year).
 
-    Both writes replace only the file years being loaded. The two writes each
-    type the records again rather than caching them: on a large input a cache
-    would spill the whole input to executor disks and be lost with them.
-    Returns the lake as read back from storage.
+    Both tables afterwards hold exactly this run's records of those years: a year
+    that has none in one of them is emptied there. The records are typed once and
+    written to the work folder, from which both tables are filled. Returns the
+    lake as read back from storage.
     """
-    typed = lake_records(source_files, source_rows, years)
-    write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
-    write_lake(rejected_by_ingest(typed), quarantine_path)
     spark = source_files.sparkSession
+    typed = materialize(lake_records(source_files, source_rows, years), "ingest")
+    if years is None:
+        years = [r[0] for r in source_files.select("source_year").distinct().collect()]
+    accepted = accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS)
+    replace_partitions(accepted, lake_path, years, "source_year")
+    replace_partitions(rejected_by_ingest(typed), quarantine_path, years, "source_year")
     return read_typed(spark, lake_path, LAKE)
 
 

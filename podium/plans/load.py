@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from podium.functions.dates import date_ok
 from podium.operators.transforms import conform_schema, date_to_month, drop_columns
 from podium.schemas import DROPPED_COLUMNS, WAREHOUSE
-from podium.sources.tables import append_table, read_typed, replace_partitions, write_lake
+from podium.sources.tables import append_table, read_typed, replace_partitions
 
 DEFAULT_YEARS = list(range(1999, 2022))
 
@@ -57,7 +57,7 @@ def load_lake_to_warehouse(lake: DataFrame, warehouse_path: str, quarantine_path
                            years: Iterable[int] | None = None) -> DataFrame:
     """Append the chosen lake years to the warehouse table; returns the table."""
     good, bad = split_loadable(_chosen(lake, years), check_year=False)
-    write_lake(bad, quarantine_path)
+    append_table(bad, quarantine_path, "source_year")
     append_table(conform_lake_rows(good), warehouse_path)
     return read_typed(lake.sparkSession, warehouse_path, WAREHOUSE)
 
@@ -72,6 +72,6 @@ def reload_years_replace(lake: DataFrame, warehouse_path: str, quarantine_path:
     chosen = _chosen(lake, years)
     loaded_years = [int(r[0]) for r in chosen.select("source_year").distinct().collect()]
     good, bad = split_loadable(chosen, check_year=True)
-    write_lake(bad, quarantine_path)
+    replace_partitions(bad, quarantine_path, loaded_years, "source_year")
     replace_partitions(conform_lake_rows(good), warehouse_path, loaded_years)
     return read_typed(lake.sparkSession, warehouse_path, WAREHOUSE)

@@ -84,6 +84,9 @@ def overwrite_table(df: DataFrame, path: str, partition_col: str | None = "year"
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
+    if partition_col and df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
+        # A partitioned write of no rows leaves no file; this one holds the schema.
+        df.limit(0).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, values: Iterable[int], partition_col: str = "year") -> None:
@@ -101,11 +104,12 @@ def replace_partitions(df: DataFrame, path: str, values: Iterable[int], partitio
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
-    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    years = lambda rows: {r[0] for r in rows.select(partition_col).distinct().collect()}
     spark = df.sparkSession
+    stale = years(spark.read.schema(df.schema).parquet(path)) & set(values) - years(df)
     data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
-    for v in values:
-        if v not in present:
+    for v in stale:
+        if v is not None:
             # An empty static overwrite of the partition folder clears it.
             (spark.createDataFrame([], data_schema).coalesce(1)
                   .write.mode("overwrite").parquet(f"{path}/{partition_col}={v}"))

@@ -5,17 +5,15 @@ running totals live in the state store. In update mode each micro-batch emits
 the new totals of the years it touched, and ``foreachBatch`` upserts them into
 a small table keyed by year.
 
-The table is kept as versions, one partition per micro-batch id: version
-``n`` is version ``n-1`` with the touched years replaced. Writing version
-``n`` replaces that partition only (dynamic overwrite), so replaying a batch
-after a failure rewrites the same version and never double counts. Readers
-take the highest version.
+The table is kept as versions in three folders, used in turn: version ``n`` is
+version ``n-1`` with the touched years replaced, and takes the place of version
+``n-3``. Replaying a batch after a failure rewrites the same version from the same
+base, so nothing is counted twice. Each version also has a row without a count,
+which marks it even if no year has teams yet. Readers take the highest version.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,34 +22,32 @@ from pyspark.sql.streaming import StreamingQuery
 from podium.operators.records import accepted_by_ingest
 from podium.streaming.ingest import read_arrivals, typed_arrivals
 
-COUNTS = T.StructType([T.StructField("year", T.LongType()), T.StructField("teams", T.LongType())])
-VERSIONED = T.StructType(COUNTS.fields + [T.StructField("version", T.LongType())])
-_VERSION_IN_PATH = re.compile(r"/version=(\d+)/")
+VERSIONED = T.StructType([
+    T.StructField("year", T.LongType()), T.StructField("teams", T.LongType()), T.StructField("version", T.LongType())
+])
+KEPT_VERSIONS = 3
 
 
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path}/version={version}"
+def _slot_path(table_path: str, version: int) -> str:
+    return f"{table_path}/slot={version % KEPT_VERSIONS}"
 
 
 def upsert_counts(updates: DataFrame, batch_id: int, table_path: str) -> None:
     """Write version ``batch_id``: version ``batch_id - 1`` with ``updates`` upserted by year.
 
     Micro-batch ids of committed batches are consecutive and every batch
-    writes its version, so the base is always the previous id; it is read by
-    its own folder, never by listing the whole table.
+    writes its version, so the base is always the previous id.
     """
     spark = updates.sparkSession
-    fresh = updates.select("year", F.col("count").alias("teams"))
+    updates = updates.select("year", F.col("count").alias("teams")).persist()  # a row per touched year, used twice
+    fresh = updates.unionByName(spark.sql("SELECT CAST(null AS BIGINT) AS year, CAST(null AS BIGINT) AS teams"))
     if batch_id > 0:
-        base = spark.read.schema(COUNTS).parquet(_version_path(table_path, batch_id - 1))
-        kept = base.join(fresh, base.year.eqNullSafe(fresh.year), "left_anti")
+        base = spark.read.schema(VERSIONED).parquet(_slot_path(table_path, batch_id - 1)).where("teams IS NOT NULL")
+        kept = base.join(updates, base.year.eqNullSafe(updates.year), "left_anti").select("year", "teams")
         fresh = kept.unionByName(fresh)
-    (fresh.withColumn("version", F.lit(batch_id).cast("bigint"))
-          .coalesce(1)
-          .write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("version")
-          .parquet(table_path))
+    fresh.withColumn("version", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(
+        _slot_path(table_path, batch_id))
+    updates.unpersist()
 
 
 def start_teams_per_year(spark: SparkSession, arrivals_path: str, table_path: str, checkpoint_path: str,
@@ -69,11 +65,7 @@ def start_teams_per_year(spark: SparkSession, arrivals_path: str, table_path: st
 
 
 def read_teams(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current teams-per-year table: its latest version.
-
-    The latest version is found from the table's file listing, without
-    reading any data.
-    """
-    files = spark.read.schema(VERSIONED).parquet(table_path).inputFiles()
-    latest = max(int(m.group(1)) for m in map(_VERSION_IN_PATH.search, files) if m)
-    return spark.read.schema(COUNTS).parquet(_version_path(table_path, latest))
+    """The current teams-per-year table: its latest version."""
+    versions = spark.read.schema(VERSIONED).parquet(table_path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where((F.col("version") == latest) & F.col("teams").isNotNull()).select("year", "teams")

@@ -220,7 +220,7 @@ def test_year_load_status(spark):
         [(1, 1999, "p", "h", t[0]), (2, 2000, "p", "h", t[5]), (3, 2001, "p", "h", t[0]), (4, 2002, "p", "h", t[0]),
          (5, 2003, "p", "h", t[0])],
         "file_id bigint, source_year bigint, path string, header string, published_at timestamp")
-    lake = spark.createDataFrame([(y,) for y in [1999, 2000, 2002, 2003, 2003]], "source_year bigint")
+    lake = spark.createDataFrame([(y,) for y in [1999, 2000, 2002, 2003, 2003]], "year bigint")
     wh = wh_rows(spark, [{"year": y} for y in [1999, 2000, 2003, 2003, 2003, None]])
     runs = spark.createDataFrame(
         [(1, "source_to_lake", [1999, 2000, 2002, 2003], None, "COMPLETED", 1, t[1], t[2]),
