@@ -38,6 +38,20 @@ def whole_groups(batches: Iterator[pd.DataFrame], by: Sequence[str]) -> Iterator
         yield pd.concat(held, ignore_index=True)
 
 
+def linked_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` things, the first one that it is linked to by any chain of the links (a, b)."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        for side in (a, b, root[a], root[b]):
+            np.minimum.at(new, side, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def in_groups(rows: DataFrame, by: Sequence[str], *then: str) -> DataFrame:
     """Bring the rows of each group together, sorted, for ``whole_groups``.
 
