@@ -132,5 +132,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=list(added))
 
-    return documents.withColumn("_language", predict("text")).withColumns(
+    # Spark copies a deterministic function into every later filter on its result, and would predict twice.
+    return documents.withColumn("_language", predict.asNondeterministic()("text")).withColumns(
         {name: F.col("_language")[name] for name in added}).drop("_language")
