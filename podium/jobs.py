@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder holding the Parquet tables
 ``source_files``, ``source_rows``, ``lake_rows``, ``warehouse_rows``,
-``flow_runs`` and ``report_periods`` (as ``<name>.parquet``), and returns a
+``flow_runs``, ``report_periods`` and ``csv_files`` (as ``<name>.parquet``), and returns a
 DataFrame. Reports only read. Jobs that write (the serving rebuilds, the
 loads, the refresh) write into a fresh run folder under the session's shared
 work folder (``spark.checkpoint.dir``) and return what they wrote, read back.
@@ -26,10 +26,10 @@ from podium.operators import (
     runlog,
     serving,
 )
-from podium.plans import ingest, load, refresh
+from podium.plans import ingest, load, publish, refresh, spelling
 from podium.plans import serving as serving_plan
 from podium.session import new_run_dir
-from podium.sources.tables import append_table, read_table
+from podium.sources.tables import append_table, overwrite_table, read_table
 
 W = "warehouse_rows"
 L = "lake_rows"
@@ -200,6 +200,10 @@ def cumulative_entries_by_country(spark: SparkSession, data_dir: str) -> DataFra
     return history.cumulative_entries_by_country(_wh(spark, data_dir, "year", "country"))
 
 
+def returning_contestants_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.returning_contestants_by_year(_lake(spark, data_dir, "year", *history.CONTESTANTS, "score"))
+
+
 def rolling_teams_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rolling_teams_average(_wh(spark, data_dir, "year"))
 
@@ -390,3 +394,23 @@ def refresh_from_source(spark: SparkSession, data_dir: str, years=None) -> DataF
     run = refresh.Layout(new_run_dir(spark, "refresh"))
     return refresh.refresh_from_source(spark, _files(spark, data_dir), _rows(spark, data_dir), run, years)
 
+
+def ingest_csv_files(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
+    run = refresh.Layout(new_run_dir(spark, "ingest_csv"))
+    files = read_table(spark, data_dir, "csv_files", ["file_id", "source_year", "text"])
+    return ingest.ingest_csv_files(files, run.lake, run.lake_quarantine, years)
+
+
+def refresh_stale_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _seeded_warehouse(spark, data_dir, "refresh_stale")
+    overwrite_table(_runs(spark, data_dir), run.runs, None)
+    return refresh.refresh_stale_years(spark, _files(spark, data_dir), _rows(spark, data_dir), run)
+
+
+def unify_names_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "unify_names")
+    return spelling.unify_names_in_warehouse(_wh(spark, data_dir), f"{run}/warehouse", f"{run}/replaced")
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.publish_named_tables(_wh(spark, data_dir), new_run_dir(spark, "named_tables"))

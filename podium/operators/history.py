@@ -152,3 +152,48 @@ WITH t AS (SELECT year, count(*)::BIGINT AS teams FROM warehouse_rows WHERE year
 SELECT t.year, t.teams, count(*)::BIGINT AS years_in_window, avg(w.teams) AS average
 FROM t JOIN t w ON w.year BETWEEN t.year - 2 AND t.year GROUP BY t.year, t.teams
 """
+
+
+CONTESTANTS = ["contestant_1", "contestant_2", "contestant_3"]
+
+
+def returning_contestants_by_year(lake: DataFrame) -> DataFrame:
+    """Per year: teams, those with a contestant of an earlier year, and mean scores of both kinds.
+
+    Only contestants who occur in more than one year are joined to the rows.
+    """
+    dated = lake.where(F.col("year").isNotNull())
+    came_back = (
+        dated.select("year", F.explode(F.array(*CONTESTANTS)).alias("name"))
+        .where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+        .where(F.col("first_year") < F.col("last_year"))
+    )
+    back = F.lit(False)
+    for c in CONTESTANTS:
+        first = came_back.select(F.col("name").alias(c), F.col("first_year").alias(f"first_{c}"))
+        dated = dated.join(first, c, "left")
+        back = back | F.coalesce(F.col(f"first_{c}") < F.col("year"), F.lit(False))
+    return dated.select("year", "score", back.alias("back")).groupBy("year").agg(
+        F.count("*").alias("teams"),
+        F.count_if("back").alias("returning"),
+        F.avg(F.when(F.col("back"), F.col("score"))).alias("returning_score"),
+        F.avg(F.when(~F.col("back"), F.col("score"))).alias("other_score"),
+    )
+
+
+RETURNING_CONTESTANTS_BY_YEAR_SQL = """
+WITH people AS (SELECT year, unnest([contestant_1, contestant_2, contestant_3]) AS name
+                FROM lake_rows WHERE year IS NOT NULL),
+     firsts AS (SELECT name, min(year) AS y FROM people WHERE name IS NOT NULL GROUP BY name),
+     teams AS (SELECT l.year, l.score,
+                      coalesce(a.y < l.year, false) OR coalesce(b.y < l.year, false)
+                      OR coalesce(c.y < l.year, false) AS back
+               FROM lake_rows l LEFT JOIN firsts a ON a.name = l.contestant_1
+               LEFT JOIN firsts b ON b.name = l.contestant_2 LEFT JOIN firsts c ON c.name = l.contestant_3
+               WHERE l.year IS NOT NULL)
+SELECT year, count(*) AS teams, count(*) FILTER (WHERE back) AS "returning",
+       avg(score) FILTER (WHERE back) AS returning_score, avg(score) FILTER (WHERE NOT back) AS other_score
+FROM teams GROUP BY year
+"""

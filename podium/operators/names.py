@@ -43,6 +43,25 @@ def normalize_university_names(warehouse: DataFrame) -> DataFrame:
     )
 
 
+def replaced_spellings(warehouse: DataFrame, column: str) -> DataFrame:
+    """Texts of ``column`` that are not the most common spelling of their name, which replaces them."""
+    keyed = university_keys(warehouse, column)
+    best = keyed.groupBy("name_key").agg(
+        F.min_by("raw", F.struct(-F.col("rows"), F.col("raw"))).alias("replacement")
+    )
+    return keyed.join(best, "name_key").where(F.col("raw") != F.col("replacement")).select(
+        F.lit(column).alias("column_name"), F.col("raw").alias("spelling"), "replacement", "rows"
+    )
+
+
+def with_one_spelling(warehouse: DataFrame, replaced: DataFrame, column: str) -> DataFrame:
+    """Put the replacements of ``replaced_spellings`` into ``column``; other texts and nulls stay."""
+    new = replaced.where(F.col("column_name") == column).select(F.col("spelling").alias(column), "replacement")
+    return warehouse.join(new, column, "left").withColumn(
+        column, F.coalesce("replacement", column)
+    ).select(*warehouse.columns)
+
+
 def normalize_country_names(warehouse: DataFrame) -> DataFrame:
     """Entries per folded country name; a null country keeps a null key."""
     texts = warehouse.groupBy(F.col("country").alias("raw")).agg(F.count("*").alias("rows"))

@@ -15,6 +15,7 @@ from podium.operators.quantiles import exact_quantile
 
 SOURCE_TO_LAKE = "source_to_lake"
 LAKE_TO_WAREHOUSE = "lake_to_warehouse"
+BUILD_SERVING = "build_serving"
 COMPLETED = "COMPLETED"
 
 

@@ -12,28 +12,25 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.operators.records import (
     LAKE_OUTPUT_COLUMNS,
     accepted_by_ingest,
     rejected_by_ingest,
-    typed_present_fields,
+    typed_csv_records,
     typed_records,
 )
-from podium.operators.transforms import to_field_names
-from podium.schemas import LAKE, QUARANTINE, SOURCE_FIELDS
+from podium.operators.transforms import select_years
+from podium.schemas import LAKE, QUARANTINE
 from podium.session import materialize
-from podium.sources.csv import read_yearly_csv
-from podium.sources.tables import read_typed, replace_partitions, write_lake
+from podium.sources.csv import read_yearly_texts
+from podium.sources.csvtext import csv_text_records
+from podium.sources.tables import read_typed, replace_partitions, spread
 
 
 def lake_records(source_files: DataFrame, source_rows: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """Typed records of the chosen file years, with reasons; not yet split."""
-    files = source_files
-    if years is not None:
-        files = files.where(F.col("source_year").isin([int(y) for y in years]))
-    return typed_records(files, source_rows)
+    return typed_records(select_years(source_files, years), source_rows)
 
 
 def ingest_source_to_lake(source_files: DataFrame, source_rows: DataFrame, lake_path: str,
@@ -45,41 +42,39 @@ def ingest_source_to_lake(source_files: DataFrame, source_rows: DataFrame, lake_
     written to the work folder, from which both tables are filled. Returns the
     lake as read back from storage.
     """
-    spark = source_files.sparkSession
-    typed = materialize(lake_records(source_files, source_rows, years), "ingest")
+    return _fill(lake_records(source_files, source_rows, years), source_files, lake_path, quarantine_path, years)
+
+
+def _fill(records: DataFrame, files: DataFrame, lake_path: str, quarantine_path: str,
+          years: Iterable[int] | None) -> DataFrame:
+    """Type the records once, then replace the years of ``files`` in lake and quarantine."""
+    typed = materialize(records, "ingest")
     if years is None:
-        years = [r[0] for r in source_files.select("source_year").distinct().collect()]
+        years = [r[0] for r in files.select("source_year").distinct().collect()]
     accepted = accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS)
     replace_partitions(accepted, lake_path, years, "source_year")
     replace_partitions(rejected_by_ingest(typed), quarantine_path, years, "source_year")
-    return read_typed(spark, lake_path, LAKE)
+    return read_typed(files.sparkSession, lake_path, LAKE)
 
 
 def read_quarantine(spark, quarantine_path: str) -> DataFrame:
     return read_typed(spark, quarantine_path, QUARANTINE)
 
 
-def csv_records(raw: DataFrame) -> DataFrame:
-    """CSV rows (text, header names) as source records.
+def ingest_csv_files(csv_files: DataFrame, lake_path: str, quarantine_path: str,
+                     years: Iterable[int] | None = None) -> DataFrame:
+    """Raw CSV files (file_id, source_year, text) to the lake, each read by its own header.
 
-    Header names are lower-cased (a collision fails) and spaces become
-    underscores; a field the file lacks is null. ``file_id`` is a 64-bit hash
-    of the file path; CSV rows carry no record number.
+    Reruns replace the chosen years as in ``ingest_source_to_lake``. Also quarantined
+    are records with more fields than their header.
     """
-    named = to_field_names(raw)
-    fields = [(F.col(f) if f in named.columns else F.lit(None).cast("string")).alias(f) for f in SOURCE_FIELDS]
-    return named.select(
-        F.xxhash64("source_file").alias("file_id"),
-        F.lit(None).cast("bigint").alias("record_no"),
-        "source_year",
-        *fields,
-    )
+    files = select_years(csv_files, years)
+    typed = typed_csv_records(csv_text_records(spread(files, "file_id")))
+    return _fill(typed, files, lake_path, quarantine_path, years)
 
 
 def ingest_csv_to_lake(spark: SparkSession, path_template: str, years: Iterable[int], lake_path: str,
-                       quarantine_path: str, multi_line: bool = True) -> DataFrame:
+                       quarantine_path: str) -> DataFrame:
     """Yearly CSV files to the lake: read by header name, type, label, write by file year."""
-    typed = typed_present_fields(csv_records(read_yearly_csv(spark, path_template, years, multi_line)))
-    write_lake(accepted_by_ingest(typed).select(*LAKE_OUTPUT_COLUMNS), lake_path)
-    write_lake(rejected_by_ingest(typed), quarantine_path)
-    return read_typed(spark, lake_path, LAKE)
+    years = list(years)
+    return ingest_csv_files(read_yearly_texts(spark, path_template, years), lake_path, quarantine_path, years)

@@ -69,9 +69,14 @@ def reload_years_replace(lake: DataFrame, warehouse_path: str, quarantine_path:
     Every other partition, the null-year one included, is left untouched.
     Running it twice gives the same table as running it once.
     """
-    chosen = _chosen(lake, years)
-    loaded_years = [int(r[0]) for r in chosen.select("source_year").distinct().collect()]
-    good, bad = split_loadable(chosen, check_year=True)
-    replace_partitions(bad, quarantine_path, loaded_years, "source_year")
-    replace_partitions(conform_lake_rows(good), warehouse_path, loaded_years)
+    loaded_years = [int(r[0]) for r in _chosen(lake, years).select("source_year").distinct().collect()]
+    return replace_years(lake, warehouse_path, quarantine_path, loaded_years)
+
+
+def replace_years(lake: DataFrame, warehouse_path: str, quarantine_path: str, years: Iterable[int]) -> DataFrame:
+    """Make the warehouse hold exactly the loadable lake rows of ``years``, even where there are none."""
+    years = list(years)
+    good, bad = split_loadable(_chosen(lake, years), check_year=True)
+    replace_partitions(bad, quarantine_path, years, "source_year")
+    replace_partitions(conform_lake_rows(good), warehouse_path, years)
     return read_typed(lake.sparkSession, warehouse_path, WAREHOUSE)

@@ -65,3 +65,17 @@ def read_yearly_csv(spark: SparkSession, path_template: str, years: Iterable[int
         )
         frames.append(frame)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_yearly_texts(spark: SparkSession, path_template: str, years: Iterable[int]) -> DataFrame:
+    """The yearly files as one row each: ``file_id`` (a hash of the path), ``source_year``, ``path`` and ``text``."""
+    path = F.col("_metadata.file_path")
+    return (
+        spark.read.text(list(yearly_paths(path_template, years).values()), wholetext=True)
+        .select(
+            F.xxhash64(path).alias("file_id"),
+            F.regexp_extract(path, _year_pattern(path_template), 1).cast("bigint").alias("source_year"),
+            path.alias("path"),
+            F.col("value").alias("text"),
+        )
+    )

@@ -94,11 +94,9 @@ def replace_partitions(df: DataFrame, path: str, values: Iterable[int], partitio
 
     Rows of ``df`` must lie in those partitions. Other partitions stay. A
     listed partition that receives no row is emptied too, which dynamic
-    overwrite alone would not do.
+    overwrite alone would not do. Without values an absent table is made, empty.
     """
-    values = sorted({int(v) for v in values})
-    if not values:
-        return
+    values = {int(v) for v in values}
     (df.hint("rebalance", partition_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -106,7 +104,7 @@ def replace_partitions(df: DataFrame, path: str, values: Iterable[int], partitio
        .parquet(path))
     years = lambda rows: {r[0] for r in rows.select(partition_col).distinct().collect()}
     spark = df.sparkSession
-    stale = years(spark.read.schema(df.schema).parquet(path)) & set(values) - years(df)
+    stale = years(spark.read.schema(df.schema).parquet(path)) & values - years(df)
     data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
     for v in stale:
         if v is not None:
