@@ -81,4 +81,4 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of documents that other documents repeat."""
-    return repeated_passages(_table(spark, data_dir, "documents")).drop("parts")
+    return repeated_passages(_table(spark, data_dir, "documents"))
