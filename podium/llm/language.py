@@ -59,31 +59,46 @@ class LanguageModel:
         return self.languages[best], score, score < self.lowest[best]
 
 
+def _centres(own: np.ndarray, clusters: int, rounds: int) -> np.ndarray:
+    # Begin with the text nearest to the mean, then those farthest from all chosen so far.
+    chosen = [int((own @ own.mean(axis=0)).argmax())]
+    while len(chosen) < min(clusters, len(own)):
+        chosen.append(int((own @ own[chosen].T).max(axis=1).argmin()))
+    centres = own[chosen]
+    for _ in range(rounds):
+        nearest = (own @ centres.T).argmax(axis=1)
+        centres = np.stack([
+            _unit(own[nearest == i].mean(axis=0)) if (nearest == i).any() else c for i, c in enumerate(centres)
+        ])
+    return centres
+
+
 def fit_languages(counts: np.ndarray, languages: list[str], clusters: int = 3, rounds: int = 10,
                   outliers: float = 0.01) -> LanguageModel:
     """Cluster each language's texts, given as rows of ``ngram_counts``.
 
-    Texts whose cosine is below a third of that which all but a share of
-    ``outliers`` of a language's texts reach will be rejected.
+    All but a share of ``outliers`` of a language's own texts reach some cosine, each half
+    measured against centroids of the other half; all but that share of every other
+    language's texts stay below another. The lowest accepted cosine is in the middle, or
+    the first of the two if that is lower. A language without others to compare with
+    accepts a third of the first.
     """
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     rows, labels = _unit(np.log1p(counts) * rarity), np.array(languages)
     names, centroids, lowest = [], [], []
-    for language in sorted(set(languages)):
+    known = sorted(set(languages))
+    for language in known:
         own = rows[labels == language]
-        # Begin with the text nearest to the mean, then those farthest from all chosen so far.
-        chosen = [int((own @ own.mean(axis=0)).argmax())]
-        while len(chosen) < min(clusters, len(own)):
-            chosen.append(int((own @ own[chosen].T).max(axis=1).argmin()))
-        centres = own[chosen]
-        for _ in range(rounds):
-            nearest = (own @ centres.T).argmax(axis=1)
-            centres = np.stack([
-                _unit(own[nearest == i].mean(axis=0)) if (nearest == i).any() else c for i, c in enumerate(centres)
-            ])
+        centres = _centres(own, clusters, rounds)
+        halves = (own[::2], own[1::2]) if len(own) > 1 else (own, own)
+        reached = np.concatenate([
+            (half @ _centres(other, clusters, rounds).T).max(axis=1) for half, other in (halves, halves[::-1])])
+        limit = float(np.quantile(reached, outliers))
+        others = [float(np.quantile((rows[labels == other] @ centres.T).max(axis=1), 1 - outliers))
+                  for other in known if other != language]
         names += [language] * len(centres)
         centroids.append(centres)
-        lowest += [float(np.quantile((own @ centres.T).max(axis=1), outliers)) / 3] * len(centres)
+        lowest += [min(limit, (limit + max(others)) / 2) if others else limit / 3] * len(centres)
     return LanguageModel(names, np.concatenate(centroids) if names else np.zeros((0, SLOTS), np.float32),
                          rarity, np.array(lowest))
 
