@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.clusters import cluster_vectors
+from podium.llm.infill import fill_in_middle, infill_digests
 from podium.llm.language import identify_languages, learn_languages
 from podium.llm.mixing import mix_sources
 from podium.llm.nearest import nearest_neighbours
@@ -20,6 +22,7 @@ from podium.llm.passages import repeated_passages
 from podium.llm.quality import judge_quality
 from podium.llm.shards import document_shards
 from podium.llm.warc import read_pages, write_pages
+from podium.llm.webtext import extract_main_text
 from podium.session import new_run_dir, table_path
 
 
@@ -82,3 +85,24 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of documents that other documents repeat."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form, cuts and digests of every document."""
+    rearranged = fill_in_middle(_table(spark, data_dir, "documents"))
+    return rearranged.withColumn("digests", infill_digests("output", "form")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "digests.*")
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding around 16 centroids, with digests of these."""
+    members, centroids = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    # One row per centroid.
+    return members.join(F.broadcast(centroids.select("cluster", "cluster_inertia", "inertia", digest)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
