@@ -26,7 +26,7 @@ from podium.operators import (
     runlog,
     serving,
 )
-from podium.plans import ingest, load, publish, refresh, spelling
+from podium.plans import ingest, load, publish, refresh, spelling, upkeep
 from podium.plans import serving as serving_plan
 from podium.session import new_run_dir
 from podium.sources.tables import append_table, overwrite_table, read_table
@@ -414,3 +414,9 @@ def unify_names_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_named_tables(_wh(spark, data_dir), new_run_dir(spark, "named_tables"))
+
+
+def maintain_serving_tables(spark: SparkSession, data_dir: str, loads=upkeep.DEFAULT_LOADS) -> DataFrame:
+    run = new_run_dir(spark, "upkeep")
+    tables = upkeep.MaintainedTables(spark, f"standings_{run.rsplit('/', 1)[1]}", f"{run}/tables")
+    return upkeep.maintain_serving_tables(tables, _wh(spark, data_dir), _lake(spark, data_dir), f"{run}/quarantine", loads)

@@ -53,6 +53,18 @@ def _chosen(lake: DataFrame, years: Iterable[int] | None) -> DataFrame:
     return lake.where(F.col("source_year").isin([int(y) for y in years]))
 
 
+def rows_of_load(lake: DataFrame, mode: str, years: Iterable[int] | None = None) -> tuple[DataFrame, DataFrame, list[int]]:
+    """(warehouse rows, quarantined lake rows, years replaced) of a load in ``append`` or ``replace`` mode."""
+    chosen = _chosen(lake, years)
+    replaced = []
+    if mode == "replace":
+        replaced = sorted(int(r[0]) for r in chosen.select("source_year").distinct().collect())
+    elif mode != "append":
+        raise ValueError(f"unknown load mode: {mode}")
+    good, bad = split_loadable(chosen, check_year=mode == "replace")
+    return conform_lake_rows(good), bad, replaced
+
+
 def load_lake_to_warehouse(lake: DataFrame, warehouse_path: str, quarantine_path: str,
                            years: Iterable[int] | None = None) -> DataFrame:
     """Append the chosen lake years to the warehouse table; returns the table."""

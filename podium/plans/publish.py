@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from podium.operators.serving import BUILDERS
 from podium.schemas import SERVING, WAREHOUSE
+from podium.sources.tables import overwrite_mode
 
 RAW_TABLE = "raw_dataset.raw_data"
 SERVING_TABLES = {name: f"prod_dataset.{name}_dimension_table" for name in SERVING}
@@ -38,7 +39,8 @@ def create_named_tables(spark: SparkSession, root: str) -> None:
 def replace_named_table(rows: DataFrame, name: str) -> DataFrame:
     """Replace the contents of a named table; returns the table."""
     table = rows.sparkSession.table(name)
-    rows.select(*table.columns).hint("rebalance", "year").write.insertInto(name, overwrite=True)
+    with overwrite_mode(rows.sparkSession, "static"):
+        rows.select(*table.columns).hint("rebalance", "year").write.insertInto(name, overwrite=True)
     return rows.sparkSession.table(name)
 
 

@@ -15,7 +15,8 @@ large share of the rows over several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,19 @@ def replace_partitions(df: DataFrame, path: str, values: Iterable[int], partitio
                   .write.mode("overwrite").parquet(f"{path}/{partition_col}={v}"))
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Overwrites of named tables within the block replace the whole table (``static``), or only the
+    partitions that receive rows (``dynamic``), whatever the session is set to."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """Create the empty, typed warehouse and serving tables under ``root``.
 
