@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators import (
     approx,
+    cube,
     headers,
     history,
     labels,
@@ -23,12 +24,16 @@ from podium.operators import (
     quality,
     rating,
     reports,
+    rowdiff,
     runlog,
     serving,
+    summaries,
+    wordlinks,
 )
 from podium.plans import ingest, load, publish, refresh, spelling, upkeep
 from podium.plans import serving as serving_plan
-from podium.session import new_run_dir
+from podium.plans.load import conform_lake_rows
+from podium.session import materialize, new_run_dir
 from podium.sources.tables import append_table, overwrite_table, read_table
 
 W = "warehouse_rows"
@@ -212,6 +217,10 @@ def bucket_years_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bucket_years_by_range(_wh(spark, data_dir, "year"))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.dashboard_cube(_wh(spark, data_dir, "year", "country", "language", "city"))
+
+
 # ---- quality ----------------------------------------------------------------
 
 def deduplicate_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,6 +370,15 @@ def university_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.university_name_clusters(_wh(spark, data_dir, "university"))
 
 
+def link_universities_by_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wordlinks.link_universities_by_tokens(_wh(spark, data_dir, "university"))
+
+
+def approx_overlap_of_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    yearly = materialize(summaries.summarise_years(_wh(spark, data_dir, "year", "university", "penalty")), "summaries")
+    return summaries.overlap_of_periods(yearly, read_table(spark, data_dir, "report_periods"))
+
+
 def university_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating.university_strength_rating(_lake(spark, data_dir, "year", "university", "rank"))
 
@@ -390,6 +408,13 @@ def reload_years_replace(spark: SparkSession, data_dir: str, years=None) -> Data
     return load.reload_years_replace(_lake(spark, data_dir), run.warehouse, run.warehouse_quarantine, years)
 
 
+def diff_lake_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the warehouse lost, doubled or has on its own after a reload of all years."""
+    lake = materialize(conform_lake_rows(_lake(spark, data_dir)), "conformed_lake")
+    found = rowdiff.row_differences(lake, reload_years_replace(spark, data_dir))
+    return found.withColumnsRenamed({"left_copies": "lake_copies", "right_copies": "warehouse_copies"})
+
+
 def refresh_from_source(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     run = refresh.Layout(new_run_dir(spark, "refresh"))
     return refresh.refresh_from_source(spark, _files(spark, data_dir), _rows(spark, data_dir), run, years)

@@ -96,16 +96,16 @@ SELECT year, count(*)::BIGINT AS teams FROM warehouse_rows WHERE year BETWEEN 19
 """
 
 
-def _years_in_period(per_year: DataFrame):
+def years_in_period(per_year: DataFrame):
     """The years of a period that can hold rows: its range clipped to the data's years.
 
     The clip bounds come from scalar subqueries over the per-year counts, so
     a period written as a very wide range never expands beyond the years
-    present.
+    present. Without any year there, a period has none.
     """
-    lo = F.greatest(F.col("first_year"), per_year.agg(F.min("year")).scalar())
-    hi = F.least(F.col("last_year"), per_year.agg(F.max("year")).scalar())
-    return F.when(lo <= hi, F.sequence(lo, hi))
+    first, last = per_year.agg(F.min("year")).scalar(), per_year.agg(F.max("year")).scalar()
+    lo, hi = F.greatest(F.col("first_year"), first), F.least(F.col("last_year"), last)
+    return F.when(first.isNotNull() & (lo <= hi), F.sequence(lo, hi))
 
 
 def compare_periods(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def compare_periods(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
     range or cross join is needed. A year in several periods counts in each.
     """
     per_year = warehouse.where(F.col("year").isNotNull()).groupBy("year").agg(F.count("*").alias("n"))
-    period_years = periods.select("period", F.explode_outer(_years_in_period(per_year)).alias("year"))
+    period_years = periods.select("period", F.explode_outer(years_in_period(per_year)).alias("year"))
     return (
         period_years.join(per_year, "year", "left")
         .groupBy("period")
@@ -148,7 +148,7 @@ def medals_by_period(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
             F.count("*").alias("teams"),
         )
     )
-    period_years = periods.select("period", F.explode(_years_in_period(per_year)).alias("year"))
+    period_years = periods.select("period", F.explode(years_in_period(per_year)).alias("year"))
     return period_years.join(per_year, "year").groupBy("period", "country").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("gold", "silver", "bronze", "teams")]
     )
