@@ -30,7 +30,7 @@ from podium.operators import (
     summaries,
     wordlinks,
 )
-from podium.plans import ingest, load, publish, refresh, spelling, upkeep
+from podium.plans import extras, ingest, load, publish, refresh, spelling, undeclared, upkeep
 from podium.plans import serving as serving_plan
 from podium.plans.load import conform_lake_rows
 from podium.session import materialize, new_run_dir
@@ -426,6 +426,18 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, years=None) -> DataFram
     return ingest.ingest_csv_files(files, run.lake, run.lake_quarantine, years)
 
 
+def keep_extra_columns(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
+    run = refresh.Layout(new_run_dir(spark, "ingest_extras"))
+    files = read_table(spark, data_dir, "csv_files", ["file_id", "source_year", "text"])
+    return extras.ingest_csv_with_extras(files, run.lake, run.lake_quarantine, years).drop("extra")
+
+
+def load_files_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "without_schema")
+    files = read_table(spark, data_dir, "csv_files", ["file_id", "source_year", "text"])
+    return undeclared.load_without_schema(files, f"{run}/table", f"{run}/quarantine")
+
+
 def refresh_stale_years(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _seeded_warehouse(spark, data_dir, "refresh_stale")
     overwrite_table(_runs(spark, data_dir), run.runs, None)

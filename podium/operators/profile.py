@@ -12,6 +12,8 @@ and task is shuffled and the records are never multiplied by the fields.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,19 @@ def _tallies(fields: list[str]) -> list[Column]:
     return aggs
 
 
-def column_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """Inferred type of each text column over all rows (one aggregation)."""
+def column_types(df: DataFrame, columns: list[str], present: Mapping[str, Column] | None = None) -> dict[str, str]:
+    """Inferred type of each text column over all rows (one aggregation).
+
+    ``present`` tells which rows have a column at all; others don't count as missing values.
+    """
     if not columns:
         return {}
-    wide = df.agg(*_tallies(columns)).select("n", *[_inferred_type(c).alias(c) for c in columns]).first()
+    absent = [F.count_if(~present[c]).alias(f"{c}__absent") for c in columns] if present else []
+    wide = df.agg(*_tallies(columns), *absent)
+    if present:
+        wide = wide.withColumns({f"{c}__missing": F.col(f"{c}__missing") - F.col(f"{c}__absent") for c in columns})
+    rows = lambda c: F.col("n") - F.col(f"{c}__absent") if present else F.col("n")
+    wide = wide.select("n", *[_inferred_type(c, rows(c)).alias(c) for c in columns]).first()
     return {c: wide[c] for c in columns}
 
 
@@ -73,8 +83,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return df.agg(*counts).select(F.inline(F.array(*entries)))
 
 
-def _inferred_type(f: str) -> Column:
-    n, miss, bits = F.col("n"), F.col(f"{f}__missing"), F.coalesce(F.col(f"{f}__bits"), F.lit(0))
+def _inferred_type(f: str, n: Column | None = None) -> Column:
+    n = F.col("n") if n is None else n
+    miss, bits = F.col(f"{f}__missing"), F.coalesce(F.col(f"{f}__bits"), F.lit(0))
     return (
         F.when(miss == n, F.lit("double"))
         .when(bits.bitwiseAND(_NOT_INT | _LARGE) == _LARGE, F.lit("string"))

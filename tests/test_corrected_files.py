@@ -51,7 +51,7 @@ def test_any_order_with_failures(spark, data_root, scratch, folder, seed, monkey
         while True:
             query = editions.start_corrected_ingest(
                 spark, f"{scratch}/files", table_path(data_dir, "source_rows"), f"{scratch}/lake", f"{scratch}/bad",
-                f"{scratch}/checkpoint", files_per_batch=rng.choice([2, 4]))
+                f"{scratch}/checkpoint", files_per_batch=rng.choice([7, 20]))
             try:
                 query.awaitTermination()
                 break
