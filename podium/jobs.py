@@ -20,6 +20,7 @@ from podium.operators import (
     history,
     labels,
     names,
+    periods,
     profile,
     quality,
     rating,
@@ -30,11 +31,11 @@ from podium.operators import (
     summaries,
     wordlinks,
 )
-from podium.plans import extras, ingest, load, publish, refresh, spelling, undeclared, upkeep
+from podium.plans import bucketed, extras, ingest, load, pending, publish, refresh, spelling, undeclared, upkeep
 from podium.plans import serving as serving_plan
 from podium.plans.load import conform_lake_rows
 from podium.session import materialize, new_run_dir
-from podium.sources.tables import append_table, overwrite_table, read_table
+from podium.sources.tables import append_table, overwrite_table, read_table, read_typed, write_lake
 
 W = "warehouse_rows"
 L = "lake_rows"
@@ -221,6 +222,11 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.dashboard_cube(_wh(spark, data_dir, "year", "country", "language", "city"))
 
 
+def find_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steady periods of every country, as many as there are report periods."""
+    return periods.find_periods(_wh(spark, data_dir, "year", "country"), read_table(spark, data_dir, "report_periods").count())
+
+
 # ---- quality ----------------------------------------------------------------
 
 def deduplicate_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,6 +450,20 @@ def refresh_stale_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_stale_years(spark, _files(spark, data_dir), _rows(spark, data_dir), run)
 
 
+def load_pending_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _seeded_warehouse(spark, data_dir, "load_pending")
+    overwrite_table(_runs(spark, data_dir), run.runs, None)
+    lake = _lake(spark, data_dir)
+    write_lake(lake, run.lake)
+    return pending.load_pending_years(spark, read_typed(spark, run.lake, lake.schema), run)
+
+
+def bucketed_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "bucketed")
+    name = f"standings_by_university_{run.rsplit('/', 1)[1]}"
+    return bucketed.results_between_appearances(bucketed.store_by_range_and_university(_wh(spark, data_dir), name, run))
+
+
 def unify_names_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "unify_names")
     return spelling.unify_names_in_warehouse(_wh(spark, data_dir), f"{run}/warehouse", f"{run}/replaced")

@@ -29,6 +29,17 @@ def _run_years(runs: DataFrame, flow: str, completed: bool | None) -> DataFrame:
     return df.select("run_id", "mode", "state", "attempts", "started_at", F.explode("years").alias("year"))
 
 
+def ingests_and_loads(runs: DataFrame) -> DataFrame:
+    """(year, last_ingest, last_load): when the last completed run of each kind began, for every ingested year.
+
+    A year is pending where ``last_load < last_ingest``. One that was never loaded has the
+    start of 1900 for its last load.
+    """
+    last = lambda flow, name: _run_years(runs, flow, True).groupBy("year").agg(F.max("started_at").alias(name))
+    both = last(SOURCE_TO_LAKE, "last_ingest").join(last(LAKE_TO_WAREHOUSE, "last_load"), "year", "left")
+    return both.withColumn("last_load", F.coalesce("last_load", F.lit("1900-01-01").cast("timestamp")))
+
+
 def double_loaded_years(runs: DataFrame) -> DataFrame:
     """Years the completed warehouse loads left with more than one copy.
 

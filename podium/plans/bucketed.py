@@ -24,8 +24,8 @@ def store_by_range_and_university(warehouse: DataFrame, name: str, path: str, bu
     """
     spark = warehouse.sparkSession
     laid_out, _ = partition_by_range(warehouse, "year", FIRST_YEAR, END_YEAR, STEP, RANGE)
-    # One task per bucket, as each task writes its own file for every range and bucket that it has rows of.
-    together = laid_out.repartition(buckets, "university")
+    # A task per bucket, as each writes its own file for every range and bucket; a bucket that is far too large is split.
+    together = laid_out.hint("rebalance", buckets, "university")
     with overwrite_mode(spark, "static"):
         (together.write.mode("overwrite").option("path", path).partitionBy(RANGE)
          .bucketBy(buckets, "university").sortBy("university", "year").saveAsTable(name))
