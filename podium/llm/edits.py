@@ -11,6 +11,7 @@ between, and only the sums above them change.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,17 +33,17 @@ def leaf_sizes(text: str) -> list[int]:
     return sizes
 
 
-def build_tree(text: str | None, encoder: WordEncoder) -> tuple[list[int], list[int]]:
-    """(leaves, sums): node i of ``sums`` is the sum of nodes 2i and 2i + 1, and node 1 is the whole."""
-    leaves, at = leaf_sizes(text or ""), 0
-    width = 1 << max(len(leaves) - 1, 0).bit_length()
-    sums = [0] * (2 * width)
-    for i, size in enumerate(leaves):
-        sums[width + i] = len(encoder.encode(text[at : at + size])) // 4
-        at += size
-    for i in range(width - 1, 0, -1):
-        sums[i] = sums[2 * i] + sums[2 * i + 1]
-    return leaves, sums
+def build_trees(texts: Sequence[str | None], encoder: WordEncoder) -> Iterator[tuple[list[int], list[int]]]:
+    """(leaves, sums) of each text: node i of ``sums`` is the sum of nodes 2i and 2i + 1, and node 1 is the whole."""
+    sizes = [leaf_sizes(text or "") for text in texts]
+    parts = [text[end - size : end] for text, leaves in zip(texts, sizes) for size, end in zip(leaves, accumulate(leaves))]
+    counts = (len(ids) // 4 for ids in encoder.encode_all(parts))
+    for leaves in sizes:
+        width = 1 << max(len(leaves) - 1, 0).bit_length()
+        sums = [0] * width + list(islice(counts, len(leaves))) + [0] * (width - len(leaves))
+        for i in range(width - 1, 0, -1):
+            sums[i] = sums[2 * i] + sums[2 * i + 1]
+        yield leaves, sums
 
 
 def edit_tree(text: str, leaves: list[int], sums: list[int], edits: Sequence[tuple[int, int, str]],
@@ -98,7 +99,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.pandas_udf(TREE)
     def build(texts: pd.Series) -> pd.DataFrame:
         encoder = word_encoder(tokenizer_path)
-        return pd.DataFrame([build_tree(text, encoder) for text in texts], columns=["leaves", "sums"])
+        return pd.DataFrame(build_trees(texts.tolist(), encoder), columns=["leaves", "sums"])
 
     return documents.withColumn("tree", build("text")).withColumn("n_tokens", F.element_at("tree.sums", 2))
 

@@ -45,8 +45,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
         encoder = word_encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"].tolist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from podium.llm.edits import build_tree, count_tokens, edit_tree, recount_tokens
+from podium.llm.edits import build_trees, count_tokens, edit_tree, recount_tokens
 from podium.llm.tokens import word_encoder
 
 
@@ -17,7 +17,7 @@ def test_counts_equal_those_of_the_edited_text(path):
     words = ["alpha", "beta,", "Gamma", "déjà", "x" * 700, "12", "end.\n", ""]
     for _ in range(300):
         text = " ".join(rng.choice(words) for _ in range(rng.randrange(0, 400)))
-        leaves, sums = build_tree(text, encoder)
+        leaves, sums = next(build_trees([text], encoder))
         assert sum(leaves) == len(text) and sums[1] == len(encoder.encode(text)) // 4
         for _ in range(3):
             # Edits that don't overlap, some of them at the ends.
@@ -36,7 +36,7 @@ def test_counts_equal_those_of_the_edited_text(path):
 def test_only_touched_leaves_are_encoded(path):
     encoder = word_encoder(path)
     text = "some words " * 5000
-    leaves, sums = build_tree(text, encoder)
+    leaves, sums = next(build_trees([text], encoder))
     assert edit_tree(text, leaves, sums, [(20000, 4, "other")], encoder)[3] < 2000
 
 
