@@ -49,9 +49,12 @@ class LanguageModel:
     lowest: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """(language, cosine, rejected); ``und``, 0 and rejected for a text that is null or has no letter."""
+        """(language, cosine, rejected); ``und``, 0 and rejected for a text that is null or has no letter.
+
+        A model that has learned nothing knows no text from another, and rejects none.
+        """
         if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0, True
+            return UNKNOWN, 0.0, bool(self.languages)
         vector = np.log1p(ngram_counts(text)) * self.rarity
         scores = self.centroids @ (vector / max(float(np.linalg.norm(vector)), 1e-9))
         best = int(scores.argmax())
@@ -138,7 +141,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` (0 to 1) and ``rejected``.
 
     The prediction depends on nothing but the whole text. Columns of these names
-    are replaced. A model that has learned nothing rejects every text.
+    are replaced. A model that has learned nothing rejects no text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # some 100 KB for each language
     added = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
