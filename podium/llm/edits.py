@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tokens import WordEncoder, word_encoder
+from podium.llm.tokens import WordEncoder, by_size, word_encoder
 
 LEAF_CHARS = 512
 TREE = "leaves array<int>, sums array<long>"
@@ -35,15 +35,16 @@ def leaf_sizes(text: str) -> list[int]:
 
 def build_trees(texts: Sequence[str | None], encoder: WordEncoder) -> Iterator[tuple[list[int], list[int]]]:
     """(leaves, sums) of each text: node i of ``sums`` is the sum of nodes 2i and 2i + 1, and node 1 is the whole."""
-    sizes = [leaf_sizes(text or "") for text in texts]
-    parts = [text[end - size : end] for text, leaves in zip(texts, sizes) for size, end in zip(leaves, accumulate(leaves))]
-    counts = (len(ids) // 4 for ids in encoder.encode_all(parts))
-    for leaves in sizes:
-        width = 1 << max(len(leaves) - 1, 0).bit_length()
-        sums = [0] * width + list(islice(counts, len(leaves))) + [0] * (width - len(leaves))
-        for i in range(width - 1, 0, -1):
-            sums[i] = sums[2 * i] + sums[2 * i + 1]
-        yield leaves, sums
+    for some in by_size(texts):
+        sizes = [leaf_sizes(text or "") for text in some]
+        parts = [text[end - size : end] for text, leaves in zip(some, sizes) for size, end in zip(leaves, accumulate(leaves))]
+        counts = (len(ids) // 4 for ids in encoder.encode_all(parts))
+        for leaves in sizes:
+            width = 1 << max(len(leaves) - 1, 0).bit_length()
+            sums = [0] * width + list(islice(counts, len(leaves))) + [0] * (width - len(leaves))
+            for i in range(width - 1, 0, -1):
+                sums[i] = sums[2 * i] + sums[2 * i + 1]
+            yield leaves, sums
 
 
 def edit_tree(text: str, leaves: list[int], sums: list[int], edits: Sequence[tuple[int, int, str]],

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 MOST_WORDS = 250_000
 LONGEST_WORD = 64
-CHARS_AT_ONCE = 16_000_000
+CHARS_AT_ONCE = 1_000_000
 WORDS_IN_LINE = 256
 LETTERS_THEN_MARKS = r"(\p{L})([.,;:!?#$%&*]+)( |$)"
 
@@ -29,6 +29,16 @@ LETTERS_THEN_MARKS = r"(\p{L})([.,;:!?#$%&*]+)( |$)"
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
+def by_size(texts: Sequence[str | None], most: int = CHARS_AT_ONCE) -> Iterator[Sequence[str | None]]:
+    """The texts in runs that end once they have more than ``most`` characters, to bound what is held at once."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size > most or end == len(texts):
+            yield texts[start:end]
+            start, size = end, 0
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file that ignores case and splits at white space and punctuation.
 
@@ -54,12 +64,8 @@ class WordEncoder:
 
     def encode_all(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text. Each different word of many texts is looked up only once."""
-        start = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size > CHARS_AT_ONCE or end == len(texts):
-                yield from self._encoded(texts[start:end])
-                start, size = end, 0
+        for some in by_size(texts):
+            yield from self._encoded(some)
 
     def _encoded(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         column = pc.replace_substring(pc.fill_null(pa.array(texts, pa.large_string()), ""), "\n", " ")
