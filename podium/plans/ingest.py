@@ -23,7 +23,7 @@ from podium.operators.records import (
 from podium.operators.transforms import select_years
 from podium.schemas import LAKE, QUARANTINE
 from podium.session import materialize
-from podium.sources.csv import read_yearly_texts
+from podium.sources.csv import read_yearly_records
 from podium.sources.csvtext import csv_text_records
 from podium.sources.tables import read_typed, replace_partitions, spread
 
@@ -74,7 +74,11 @@ def ingest_csv_files(csv_files: DataFrame, lake_path: str, quarantine_path: str,
 
 
 def ingest_csv_to_lake(spark: SparkSession, path_template: str, years: Iterable[int], lake_path: str,
-                       quarantine_path: str) -> DataFrame:
-    """Yearly CSV files to the lake: read by header name, type, label, write by file year."""
+                       quarantine_path: str, multi_line: bool = True) -> DataFrame:
+    """Yearly CSV files to the lake: read by header name, type, label, write by file year.
+
+    Files without line breaks inside fields can be read with ``multi_line`` off, which splits large ones.
+    """
     years = list(years)
-    return ingest_csv_files(read_yearly_texts(spark, path_template, years), lake_path, quarantine_path, years)
+    records = read_yearly_records(spark, path_template, years, multi_line)
+    return _fill(typed_csv_records(records), records, lake_path, quarantine_path, years)

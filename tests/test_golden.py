@@ -5,6 +5,8 @@ they cover a quoted comma, doubled quotes, non-ASCII text, missing-value tokens,
 a null date and repeated null keys.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from podium.operators.profile import profile_columns
 from podium.operators.transforms import infer_types
 from podium.plans import ingest, load, serving
 from podium.sources.csv import read_yearly_csv
+from podium.sources.tables import read_table
 
 FILE_1999 = """Year,Date,Host,City,Venue,Rank,University,Country,Team,Contestant 1,Contestant 2,Contestant 3,Gold,Silver,Bronze,Honorable,Score,Total,Score Percentage,Penalty,Prize
 1999,1999-04-11,Norland,Aston,"Hall ""A"", East",1,North Tech,Norland,Ants,a1,a2,a3,True,False,False,False,6,8,0.75,900,Champion
@@ -92,3 +95,26 @@ def test_infer_types_and_profile(spark, landing):
     prof = {r.column_name: (r.data_type, r.non_null, r.row_count) for r in profile_columns(typed).collect()}
     assert prof["Penalty"] == ("double", 4, 6)
     assert prof["City"] == ("string", 4, 6)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_on_storage_load_like_texts_in_a_table(spark, odd_dir, scratch, multi_line):
+    given = {r.source_year: r.text for r in read_table(spark, odd_dir, "csv_files").collect()}
+    # Made-up additions: a record too long by an empty field, a short one, names that collide, and a header without records.
+    given |= {1901: FILE_1999 + "1999,\n" + FILE_1999.splitlines()[2] + ",\n", 1902: "Year,YEAR,Team\n1902,1902,Ants\n", 1903: "Year,Team\n"}
+    if not multi_line:
+        given = {y: re.sub('"[^"]*"', lambda quoted: quoted[0].replace("\n", " "), t) for y, t in given.items()}
+    for year, text in given.items():
+        with open(f"{scratch}/s-{year}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    texts = spark.createDataFrame([(y, y, t) for y, t in given.items()], "file_id long, source_year long, text string")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lake = ingest.ingest_csv_to_lake(spark, f"{scratch}/s-{{year}}.csv", given, f"{scratch}/a", f"{scratch}/a_bad", multi_line)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    expected = ingest.ingest_csv_files(texts, f"{scratch}/b", f"{scratch}/b_bad")
+    rows = lambda df: sorted((tuple(r) for r in df.drop("file_id").collect()), key=str)
+    assert rows(lake) == rows(expected)
+    assert rows(ingest.read_quarantine(spark, f"{scratch}/a_bad")) == rows(ingest.read_quarantine(spark, f"{scratch}/b_bad"))
