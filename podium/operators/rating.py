@@ -10,15 +10,15 @@ beats a strong field rates above one with the same record against a weak one.
 No pair of entries is ever formed. Because the games of a year form a complete
 round robin, ``C = D - B B^T`` where ``B`` holds each university's entries per
 year and ``D`` is diagonal. The Woodbury identity reduces the solve to one
-linear system with one unknown per year, which is solved by conjugate
-gradients: each round is one distributed matrix-vector product over the
-(university, year) table, and only a vector with one number per year returns
-to the driver. Wins and losses come from per-year rank tallies.
+linear system with one unknown per year. Its matrix is summed up by Spark, and
+only these years-by-years numbers are solved on the driver. Wins and losses
+come from per-year rank tallies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.prefix import strict_prefix_sums
@@ -52,7 +52,7 @@ def _records(entries: DataFrame) -> DataFrame:
     )
 
 
-def university_strength_rating(lake: DataFrame, tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def university_strength_rating(lake: DataFrame) -> DataFrame:
     """Colley rating per university over every year's standings in the lake.
 
     Columns: university, rating, entries, years, games, wins, losses.
@@ -75,47 +75,29 @@ def university_strength_rating(lake: DataFrame, tolerance: float = 1e-12, max_ro
         .withColumn("b", F.lit(1.0) + (F.col("wins") - F.col("losses")) / F.lit(2.0))
         .checkpoint()
     )
-    # (university, year, m, d, b), laid out by university so the per-university
-    # sums below need no further shuffle.
+    # (university, year, m, d, b), laid out by university so that its years need no further shuffle.
     mdb = (
         m.join(per_uni.select("university", "d", "b"), "university")
         .repartition("university")
         .checkpoint()
     )
-    by_uni = Window.partitionBy("university")
-
-    def apply_k(vec: dict[int, float]) -> dict[int, float]:
-        """K v = B^T D^-1 B v, with v and the result indexed by year."""
-        # One row per year: its size is known on the driver, so the broadcast is bounded.
-        v = spark.createDataFrame([(int(y), float(x)) for y, x in vec.items()], "year long, v double")
-        q = mdb.join(F.broadcast(v), "year", "left").fillna(0.0, ["v"])
-        q = q.withColumn("q", F.sum(F.col("m") * F.col("v")).over(by_uni) / F.col("d"))
-        rows = q.groupBy("year").agg(F.sum(F.col("m") * F.col("q")).alias("kv")).collect()
-        return {int(r.year): float(r.kv) for r in rows}
-
-    years = [int(r.year) for r in field.select("year").collect()]
+    # K = B^T D^-1 B has a row and a column for each year: a university adds one term for each two of its years.
+    own = mdb.groupBy("university").agg(F.collect_list(F.struct("year", "m")).alias("own"), F.first("d").alias("d"))
+    pairs = own.select("own", "d", F.inline("own")).select(
+        F.col("year").alias("a"), F.explode("own").alias("other"), (F.col("m") / F.col("d")).alias("w"))
+    k_rows = pairs.groupBy("a", F.col("other.year").alias("b")).agg(F.sum(F.col("w") * F.col("other.m")).alias("k")).collect()
     g_rows = mdb.groupBy("year").agg(F.sum(F.col("m") * F.col("b") / F.col("d")).alias("g")).collect()
-    g = {y: 0.0 for y in years} | {int(r.year): float(r.g) for r in g_rows}
 
-    # Conjugate gradients on (I - K) z = g; I - K is symmetric positive definite.
-    z = {y: 0.0 for y in years}
-    r = dict(g)
-    p = dict(r)
-    rs = sum(x * x for x in r.values())
-    scale = max(rs, 1e-300)
-    for _ in range(max_rounds):
-        if rs <= tolerance * scale or not years:
-            break
-        kp = apply_k(p)
-        ap = {y: p[y] - kp.get(y, 0.0) for y in years}
-        alpha = rs / sum(p[y] * ap[y] for y in years)
-        z = {y: z[y] + alpha * p[y] for y in years}
-        r = {y: r[y] - alpha * ap[y] for y in years}
-        rs_new = sum(x * x for x in r.values())
-        p = {y: r[y] + (rs_new / rs) * p[y] for y in years}
-        rs = rs_new
+    years = sorted(int(r.year) for r in field.select("year").collect())
+    place = {y: i for i, y in enumerate(years)}
+    system, g = np.eye(len(years)), np.zeros(len(years))
+    for r in k_rows:
+        system[place[r.a], place[r.b]] -= r.k
+    for r in g_rows:
+        g[place[r.year]] = r.g
+    z = np.linalg.solve(system, g)  # I - K is positive definite
 
-    zdf = spark.createDataFrame([(y, float(z[y])) for y in years], "year long, z double")
+    zdf = spark.createDataFrame([(y, float(z[place[y]])) for y in years], "year long, z double")
     bz = mdb.join(F.broadcast(zdf), "year").groupBy("university").agg(F.sum(F.col("m") * F.col("z")).alias("bz"))
     return per_uni.join(bz, "university", "left").select(
         "university",
