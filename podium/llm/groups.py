@@ -38,6 +38,28 @@ def whole_groups(batches: Iterator[pd.DataFrame], by: Sequence[str]) -> Iterator
         yield pd.concat(held, ignore_index=True)
 
 
+def batches_of_whole_groups(batches: Iterator[pd.DataFrame], by: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Frames of many groups each, none of them split; equal values of ``by`` follow one another in ``batches``.
+
+    Holds one batch and one group at a time, so groups must be of bounded size.
+    """
+    held = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        last = np.ones(len(batch), bool)
+        for c in by:
+            values = batch[c].to_numpy()
+            last &= values == values[-1]
+        start = int(np.argmax(last))
+        if start:
+            yield batch.iloc[:start]
+        held = batch.iloc[start:]
+    if held is not None:
+        yield held
+
+
 def linked_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` things, the first one that it is linked to by any chain of the links (a, b)."""
     root = np.arange(n)

@@ -1,16 +1,17 @@
 """Similarity join of whole texts: Jaccard similarity of their five-word shingles.
 
 Candidates come from a MinHash LSH forest. A text has one label in each of several
-trees, made of the first bits of a MinHash per level. Sorted by label, the texts
-of a tree form a trie, in which similar texts share long prefixes. The prefix that
-two neighbours must share starts at the full label and is shortened until pairs at
-the threshold are found with the target recall. Neighbours whose labels agree in
-too few levels over all trees are passed over; what is left joins texts to families.
-
-All pairs of texts within a family are then compared exactly. Large families are
-split into blocks, and each pair of blocks is a task's bounded group. Tasks return
-how many links each text has and which texts they connect, never the pairs.
-Equal texts are compared once and counted as often as they occur.
+trees, made of the first bits of a MinHash per level. The labels of a tree form a
+trie, in which similar texts share long prefixes. The prefix that two texts must
+share starts at the full label and is shortened until pairs at the threshold are
+found with the target recall. All texts with a common prefix are compared, however
+many they are. Pairs whose labels agree in too few levels over all trees are passed
+over; what is left joins texts to families.
+
+All pairs of texts within a family are then compared exactly. Large families, like
+large groups with a common prefix, are split into blocks, and each pair of blocks is
+a task's bounded group. Tasks return how many links each text has and which texts
+they connect, never the pairs. Equal texts are compared once and counted as often as they occur.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.groups import in_groups, linked_roots, whole_groups
+from podium.llm.groups import batches_of_whole_groups, in_groups, linked_roots, whole_groups
 from podium.llm.words import min_hashes, mix, shingle_set
 from podium.operators.components import connected_components
 from podium.session import materialize
 
 TREES = 12
 LEVELS = 8
-NEIGHBOURS = 8
+FEW_TEXTS = 16
+BLOCK_LABELS = 4096
 BLOCK_TEXTS = 256
 
 
@@ -61,44 +63,90 @@ def _labelled(documents: DataFrame, words: int) -> DataFrame:
     return rows.mapInPandas(label, "doc_id long, key binary, labels binary").where(F.col("labels").isNotNull())
 
 
-def _trie_neighbours(texts: DataFrame, levels: int, agreement: float) -> DataFrame:
-    """Links (a, b) between texts that are close in the sorted labels of a tree."""
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """A row for each pair of blocks (low, high) that a row's ``block`` is part of.
+
+    Rows are dealt by ``key`` to as many blocks as ``blocks`` says. Two rows of one group meet in some pair.
+    """
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    rows = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+    return rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def alike_roots(levels: np.ndarray, agreement: float) -> np.ndarray:
+    """For each row, the first one that a chain of rows leads to, neighbours in which agree in that share of columns.
+
+    Rows that were reached are not compared with each other again, so many similar rows cost little.
+    """
+    root = np.arange(len(levels))
+    left, rest = root.copy(), np.ascontiguousarray(levels.T)
+    while len(left):
+        first, reached = left[0], [left[0]]
+        left, rest = left[1:], rest[:, 1:]
+        for at in reached:  # grows while it is read
+            if not len(left):
+                break
+            near = (rest == levels[at][:, None]).sum(axis=0, dtype=np.uint8) >= agreement * levels.shape[1]
+            if near.any():
+                root[left[near]] = first
+                reached.extend(left[near])
+                left, rest = left[~near], rest[:, ~near]
+    return root
+
+
+def _bucket_links(group: np.ndarray, levels: np.ndarray, agreement: float) -> np.ndarray:
+    """For each row, the first one of its group that a chain of similar rows leads to; ``group`` is sorted."""
+    start = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    size = np.diff(np.append(start, len(group)))
+    place = np.arange(len(group)) - np.repeat(start, size)
+    few = np.repeat(size <= FEW_TEXTS, size)
+    links = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for back in range(1, FEW_TEXTS):  # all pairs of many small groups at once
+        at = np.flatnonzero(few & (place >= back))
+        if not len(at):
+            break
+        at = at[(levels[at] == levels[at - back]).mean(axis=1) >= agreement]
+        links.append((at, at - back))
+    root = linked_roots(len(group), *(np.concatenate(side) for side in zip(*links)))
+    for first, n in zip(start[size > FEW_TEXTS], size[size > FEW_TEXTS]):
+        root[first : first + n] = first + alike_roots(levels[first : first + n], agreement)
+    return root
+
+
+def prefix_links(texts: DataFrame, levels: int, agreement: float) -> DataFrame:
+    """Links (a, b) that connect all texts with a common prefix in a tree whose labels agree in enough levels."""
+    drop = np.uint64(64 - 8 * levels)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             labels = np.frombuffer(b"".join(batch["labels"]), np.uint64).reshape(-1, TREES)
             yield pd.DataFrame({
                 "tree": np.tile(np.arange(TREES, dtype=np.int32), len(batch)),
-                "label": labels.ravel().view(np.int64),
+                "prefix": (labels.ravel() >> drop).view(np.int64),
                 "key": np.repeat(batch["key"].to_numpy(), TREES),
                 "labels": np.repeat(batch["labels"].to_numpy(), TREES),
             })
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        drop = np.uint64(64 - 8 * levels)
-        before = None
-        for batch in batches:
-            batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            new = 0 if before is None else len(before)
+        for batch in batches_of_whole_groups(batches, by):
             all_levels = np.frombuffer(b"".join(batch["labels"]), np.uint8).reshape(len(batch), -1)
-            prefix = batch["label"].to_numpy().view(np.uint64) >> drop
-            tree, key = batch["tree"].to_numpy(), batch["key"].to_numpy()
-            links = []
-            for back in range(1, min(NEIGHBOURS, len(batch) - 1) + 1):
-                at = np.arange(max(back, new), len(batch))
-                at = at[(prefix[at] == prefix[at - back]) & (tree[at] == tree[at - back])]
-                at = at[(all_levels[at] == all_levels[at - back]).mean(axis=1) >= agreement]
-                links.append((at, at - back))
-            if links:
-                # One link for each text says as much about families as all of them.
-                root = linked_roots(len(batch), *(np.concatenate(side) for side in zip(*links)))
-                at = np.flatnonzero(root != np.arange(len(batch)))
-                yield pd.DataFrame({"a": key[at], "b": key[root[at]]})
-            before = batch.iloc[-NEIGHBOURS:]
-
-    entries = texts.mapInPandas(cut, "tree int, label long, key binary, labels binary")
-    prefix = F.shiftrightunsigned("label", 64 - 8 * levels)
-    entries = entries.repartition(F.col("tree"), prefix).sortWithinPartitions("tree", prefix, "label", "key")
-    return entries.mapInPandas(compare, "a binary, b binary").distinct()
+            new = np.zeros(len(batch), bool)
+            for c in by:
+                values = batch[c].to_numpy()
+                new[1:] |= values[1:] != values[:-1]
+            root, key = _bucket_links(np.cumsum(new), all_levels, agreement), batch["key"].to_numpy()
+            # One link for each text says as much about families as all of them.
+            at = np.flatnonzero(root != np.arange(len(batch)))
+            yield pd.DataFrame({"a": key[at], "b": key[root[at]]})
+
+    by = ["tree", "prefix", "low", "high"]
+    entries = texts.mapInPandas(cut, "tree int, prefix long, key binary, labels binary")
+    # Few prefixes have more texts than a block: far fewer than there are texts.
+    large = entries.groupBy("tree", "prefix").count().where(F.col("count") > BLOCK_LABELS).select(
+        "tree", "prefix", F.ceil(F.col("count") / BLOCK_LABELS).alias("blocks"))
+    entries = entries.join(F.broadcast(large), ["tree", "prefix"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    entries = _block_pairs(entries).select(*by, "key", "labels")
+    return in_groups(entries, by, "key").mapInPandas(compare, "a binary, b binary").distinct()
 
 
 def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
@@ -128,9 +176,7 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 def _verified(texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """(key, links, root) from each block pair of ``texts`` (family, blocks, key, copies, text)."""
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    rows = texts.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    rows = _block_pairs(texts)
     by = ["family", "low", "high"]
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +218,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
     labelled = materialize(_labelled(documents, words), "neardup")
     texts = labelled.groupBy("key").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("labels").alias("labels"))
-    edges = _trie_neighbours(texts.select("key", "labels"), prefix_levels(threshold, recall), threshold - 0.2)
+    edges = prefix_links(texts.select("key", "labels"), prefix_levels(threshold, recall), threshold - 0.2)
     families = connected_components(edges).withColumnsRenamed({"v": "key", "label": "family"})
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     members = materialize(

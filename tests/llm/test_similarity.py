@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from podium.llm.neardup import one_of_each_class, similar_documents
+from podium.llm.neardup import LEVELS, TREES, one_of_each_class, prefix_links, similar_documents
 from podium.llm.passages import repeated_passages, without_repeats
 from podium.llm.words import shingle_set, word_hashes
 
@@ -58,6 +59,17 @@ def test_join_equals_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {c for c, _ in found.values()}
 
 
+@pytest.mark.parametrize("block", [30, 4096])
+def test_similar_texts_meet_however_many_share_their_prefix(spark, monkeypatch, block):
+    monkeypatch.setattr("podium.llm.neardup.BLOCK_LABELS", block)
+    levels = np.random.default_rng(3).integers(1, 255, (100, TREES, LEVELS), dtype=np.uint8)
+    levels[:, :, :3] = 7  # one prefix for all
+    levels[1] = levels[0]
+    levels[:2, :, 3] = [[0], [255]]  # in order of their labels, all others stand between these two
+    texts = spark.createDataFrame([(bytes([i]), bytearray(x[:, ::-1].tobytes())) for i, x in enumerate(levels)], "key binary, labels binary")
+    assert {frozenset(map(bytes, r)) for r in prefix_links(texts, 3, 0.6).collect()} == {frozenset([b"\0", b"\1"])}
+
+
 def test_join_of_nothing(spark):
     assert similar_documents(_frame(spark, ["a"]).limit(0)).count() == 0
 
