@@ -45,7 +45,8 @@ def upsert_counts(updates: DataFrame, batch_id: int, table_path: str) -> None:
         base = spark.read.schema(VERSIONED).parquet(_slot_path(table_path, batch_id - 1)).where("teams IS NOT NULL")
         kept = base.join(updates, base.year.eqNullSafe(updates.year), "left_anti").select("year", "teams")
         fresh = kept.unionByName(fresh)
-    fresh.withColumn("version", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(
+    # A shuffle into one file: merging partitions without it would run the whole count in one task.
+    fresh.withColumn("version", F.lit(batch_id).cast("bigint")).repartition(1).write.mode("overwrite").parquet(
         _slot_path(table_path, batch_id))
     updates.unpersist()
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from podium.schemas import LAKE, SOURCE_FIELDS
@@ -33,6 +35,15 @@ def test_upsert_replay_is_idempotent(spark, scratch):
     assert got == {1999: 5, 2000: 2, None: 1}
 
 
+def test_counts_are_not_worked_out_in_one_task(spark, scratch):
+    def task(batches):
+        for _ in batches:
+            yield pd.DataFrame({"year": [TaskContext.get().partitionId()], "count": [1]})
+
+    upsert_counts(spark.range(0, 4, 1, 4).mapInPandas(task, "year bigint, count bigint"), 0, f"{scratch}/teams")
+    assert {r.year for r in read_teams(spark, f"{scratch}/teams").collect()} == {0, 1, 2, 3}
+
+
 def test_restart_and_late_file(spark, scratch):
     arrivals, lake, teams = f"{scratch}/arrivals", f"{scratch}/lake", f"{scratch}/teams"
     t = dt.datetime(2020, 1, 1)
