@@ -7,8 +7,10 @@ import io
 
 from podium import jobs
 from podium.operators import reports, serving
+from podium.operators.records import accepted_by_ingest, rejected_by_ingest
 from podium.schemas import WAREHOUSE
 from podium.sources.tables import append_table, read_typed
+from podium.streaming.ingest import ARRIVALS, typed_arrivals
 
 
 def plan_of(df) -> str:
@@ -57,3 +59,11 @@ def test_name_keys_run_on_distinct_texts_only(spark, sf_small):
 def test_top_k_limits_before_the_window_shuffle(spark, sf_small):
     plan = plan_of(jobs.top_universities_by_year(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_arrived_records_are_typed_once(spark, scratch):
+    spark.createDataFrame([], ARRIVALS).write.parquet(f"{scratch}/arrivals")
+    typed = typed_arrivals(spark.read.schema(ARRIVALS).parquet(f"{scratch}/arrivals"))
+    for df in (accepted_by_ingest(typed), rejected_by_ingest(typed)):
+        conditions = [line for line in plan_of(df).splitlines() if line.startswith("Condition")]
+        assert conditions and not any(work in c for c in conditions for work in ("split(", "regexp_extract(", "RLIKE"))
